@@ -56,17 +56,15 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
 def normalised_rows(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
 
 
 def spark_rows(df) -> list[tuple]:
-    return normalised_rows([tuple(r) for r in df.collect()])
+    """Rows through Arrow: ``collect`` cannot hold year-1 timestamps in Python."""
+    cols = df.columns
+    return normalised_rows([tuple(r[c] for c in cols) for r in df.toArrow().to_pylist()])
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
