@@ -21,9 +21,13 @@ to ``DataFrame.mergeInto``; this store is what plain Parquet needs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
+BATCH_PREFIX = "batch="
+ATTEMPT_PREFIX = "attempt="
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,3 +110,40 @@ class TableStore:
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()
+
+    # ------------------------------------------------------------ batch logs
+
+    def append_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's rows to the log table ``name``.
+
+        A replayed batch (same ``batch_id``) lands in a new attempt folder;
+        readers take a single committed attempt per batch, so replays never
+        double the rows and nothing has to be deleted.
+        """
+        path = f"{self.root}/{name}/{BATCH_PREFIX}{batch_id:012d}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+
+    def batch_paths(self, name: str) -> list[str]:
+        """One committed attempt folder per logged batch, in batch order."""
+        fs, p = self._fs(f"{self.root}/{name}")
+        if not fs.exists(p):
+            return []
+        chosen = []
+        for b in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
+            if not b.getPath().getName().startswith(BATCH_PREFIX):
+                continue
+            attempts = sorted(
+                st.getPath().toString()
+                for st in fs.listStatus(b.getPath())
+                if st.isDirectory() and fs.exists(self._Path(st.getPath(), "_SUCCESS"))
+            )
+            if attempts:
+                chosen.append(attempts[0])
+        return chosen
+
+    def read_batches(self, name: str, schema) -> DataFrame:
+        """All logged rows (an empty frame of ``schema`` before the first batch)."""
+        paths = self.batch_paths(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
