@@ -76,3 +76,36 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
             "spark.checkpoint.dir is not set; name a shared folder for staged writes"
         )
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a local Python package importable by executors' Python workers.
+
+    Jobs that run Python on executors (the feed fetcher) need the package on
+    every worker, as ``--py-files`` would give.  The package is zipped once
+    per session into the shared folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir)
+    if package_dir in _SHIPPED:
+        return
+    root = checkpoint_dir(spark)
+    if root is None or "://" in root and not root.startswith("file:"):
+        raise RuntimeError("ship_package needs a local or file: shared folder; use --py-files instead")
+    folder = work_dir(spark, "py-files").replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    base = os.path.dirname(package_dir)
+    archive = os.path.join(folder, os.path.basename(package_dir) + ".zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for dirpath, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(package_dir)
