@@ -116,18 +116,23 @@ def sync_attendance(
     enrolments: DataFrame,
     history_table: str = "roll_call_history",
     quarantine_table: str = "roll_call_quarantine",
+    previous: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Run the attendance merge against ``store``; returns (history, row count).
 
-    The first load stores the flagged batch as the history.  Every write is
-    a new version that replaces the old only once complete, and the merge is
+    The current history is the store's latest version of ``history_table``,
+    or ``previous`` when the last run's table lives elsewhere.  The first
+    load stores the flagged batch as the history.  Every write is a new
+    version that replaces the old only once complete, and the merge is
     idempotent, so a rerun after a stop yields the same table.
     """
     versions = batch_versions(marks).persist()
     try:
         store.write(quarantine_table, quarantine_rows(versions))
-        if store.exists(history_table):
-            nxt = merge_marks(store.read(history_table), versions, enrolments, delete_bound(marks))
+        if previous is None and store.exists(history_table):
+            previous = store.read(history_table)
+        if previous is not None:
+            nxt = merge_marks(previous, versions, enrolments, delete_bound(marks))
         else:
             latest = versions.where(F.col(STATUS) == "latest").drop(STATUS)
             nxt = flag_marks(latest, enrolments).select(*HISTORY_COLUMNS)
@@ -190,15 +195,14 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def attendance_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the latest mark batch into a working copy of the mark history.
+    """Merge the latest mark batch into the previous run's mark history.
 
-    The previous run's history is first stored in a fresh table store under
-    the session's shared folder; the merged history is returned read back.
+    The merged history is stored in a fresh table store under the session's
+    shared folder and returned read back.
     """
     marks, enrolments, history = _inputs(spark, folder)
     store = TableStore(spark, work_dir(spark, "attendance-sync"))
-    store.write("roll_call_history", history.select(*HISTORY_COLUMNS))
-    written, _ = sync_attendance(store, marks, enrolments)
+    written, _ = sync_attendance(store, marks, enrolments, previous=history.select(*HISTORY_COLUMNS))
     return written
 
 
@@ -206,9 +210,7 @@ def mark_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the flagged batch into a working copy of the history, deleting nothing."""
     marks, enrolments, history = _inputs(spark, folder)
     store = TableStore(spark, work_dir(spark, "mark-upsert"))
-    store.write("roll_call_history", history.select(*HISTORY_COLUMNS))
-    versions = batch_versions(marks)
-    nxt = upsert_marks(store.read("roll_call_history"), versions, enrolments)
+    nxt = upsert_marks(history.select(*HISTORY_COLUMNS), batch_versions(marks), enrolments)
     return store.write("roll_call_history", nxt)
 
 

@@ -150,9 +150,13 @@ def sync_directory(
     raw_table: str = "directory_raw",
     base_table: str = "directory_accounts",
     allow_empty: bool = False,
+    previous: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the raw snapshot, then merge it into the base table.
 
+    The base table is the store's latest version of ``base_table``, or
+    ``previous`` when the last run's table lives elsewhere.
+
     The raw table is written first and read back, so the merge works from
     stored rows and a second action cannot re-read the feeds.  An empty
     snapshot would tombstone every account and is refused unless allowed.
@@ -161,10 +165,12 @@ def sync_directory(
     if not allow_empty and raw.isEmpty():
         raise ValueError("the directory snapshot is empty; refusing to tombstone every account")
     live = raw.withColumn("account_deleted", F.lit(False))
-    if not store.exists(base_table):
+    if previous is None and store.exists(base_table):
+        previous = store.read(base_table)
+    if previous is None:
         return store.write(base_table, live)
     nxt = merge_soft_delete(
-        store.read(base_table).select(*BASE_COLUMNS),
+        previous.select(*BASE_COLUMNS),
         live,
         "user_id",
         {"account_enabled": F.lit(False), "account_deleted": F.lit(True)},
@@ -251,8 +257,8 @@ def directory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def directory_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Sync the fresh snapshot into a working copy of the account base table."""
     store = TableStore(spark, work_dir(spark, "directory-sync"))
-    store.write("directory_accounts", read_table(spark, folder, "directory_history").select(*BASE_COLUMNS))
-    return sync_directory(store, snapshot(_pages(spark, folder)))
+    previous = read_table(spark, folder, "directory_history").select(*BASE_COLUMNS)
+    return sync_directory(store, snapshot(_pages(spark, folder)), previous=previous)
 
 
 def directory_changes(spark: SparkSession, folder: str) -> DataFrame:
