@@ -6,7 +6,7 @@ Three continuous jobs, each restartable from its checkpoint:
   a Parquet table through the file sink, whose commit log makes the output
   exactly-once across restarts.  The enrolment span index is a static side
   of a stream-static join, so only marks flow through the stream.
-* ``mark_counts_stream`` - running counts per (school, day, mark code) over
+* ``start_mark_counts`` - running counts per (school, day, mark code) over
   distinct rows.  Streaming de-duplication keeps the distinct rows in the
   state store (use the RocksDB provider on a cluster, so state spills to
   local disk and is snapshotted to the checkpoint); counts are rewritten as
@@ -70,7 +70,7 @@ def mark_counts(marks: DataFrame) -> DataFrame:
     )
 
 
-def mark_counts_stream(marks: DataFrame, store: TableStore, table: str, checkpoint: str):
+def start_mark_counts(marks: DataFrame, store: TableStore, table: str, checkpoint: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write(table, batch)
 
@@ -114,10 +114,10 @@ def marks_stream_flags(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/flagged")
 
 
-def mark_counts_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def mark_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "mark-counts")
     store = TableStore(spark, f"{root}/tables")
-    query = mark_counts_stream(_marks_stream(spark, folder), store, "mark_counts", f"{root}/_checkpoint")
+    query = start_mark_counts(_marks_stream(spark, folder), store, "mark_counts", f"{root}/_checkpoint")
     query.awaitTermination()
     return store.read("mark_counts")
 
