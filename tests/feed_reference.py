@@ -1,0 +1,241 @@
+"""Brute-force reading of the landed feeds in plain Python, to check Spark against.
+
+Written straight from the rules the jobs follow, one row at a time, with the
+``json`` module; it shares no code with the library.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import re
+import struct
+from collections import defaultdict
+
+import pyarrow.parquet as pq
+
+ISO = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d{1,7})?(Z|[+-]\d{2}:\d{2})$")
+
+
+def iso(text):
+    if text is None:
+        return None
+    m = ISO.match(text)
+    if not m:
+        return None
+    frac = (m.group(2) or ".0")[1:7].ljust(6, "0")
+    zone = "+00:00" if m.group(3) == "Z" else m.group(3)
+    try:
+        t = dt.datetime.fromisoformat(f"{m.group(1)}.{frac}{zone}")
+    except ValueError:
+        return None
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def f32(x):
+    return None if x is None else struct.unpack("f", struct.pack("f", float(x)))[0]
+
+
+def pages(folder):
+    rows = pq.read_table(f"{folder}/feed_pages.parquet").to_pylist()
+    seen, out = set(), []
+    for r in rows:
+        if r["page_id"] not in seen:
+            seen.add(r["page_id"])
+            out.append(r)
+    return out
+
+
+def is_json(body):
+    try:
+        json.loads(body)
+        return True
+    except ValueError:
+        return False
+
+
+def final_pages(all_pages, feed):
+    by_page = defaultdict(list)
+    for p in all_pages:
+        if p["feed"] == feed:
+            by_page[(p["seed_url"], p["page_no"])].append(p)
+    out = []
+    for rs in by_page.values():
+        top = max(r["attempt"] for r in rs)
+        last = [r for r in rs if r["attempt"] == top]
+        if len(last) != 1 or last[0]["http_status"] >= 400 or not is_json(last[0]["body"]):
+            raise ValueError("page not loaded")
+        out.append(last[0])
+    return out
+
+
+def _project(item, fields):
+    return {f: item.get(f) for f in fields}
+
+
+def items(all_pages, feed, fields, id_field="id", scope_seed=False):
+    """Typed items (projected on ``fields``), identical ones once, id clashes fail."""
+    seen = {}
+    for p in final_pages(all_pages, feed):
+        for it in json.loads(p["body"]).get("value") or []:
+            proj = _project(it, fields)
+            scope = p["seed_url"] if scope_seed else None
+            key = (scope, json.dumps(proj, sort_keys=True))
+            seen[key] = (p, proj)
+    out = list(seen.values())
+    if id_field:
+        ids = defaultdict(int)
+        for _, proj in out:
+            if proj[id_field] is not None:
+                ids[proj[id_field]] += 1
+        if any(n > 1 for n in ids.values()):
+            raise ValueError("conflicting items")
+    return out
+
+
+USER_FIELDS = ["id", "employeeId", "userPrincipalName", "mail", "companyName", "surname", "displayName",
+               "jobTitle", "accountEnabled", "userType", "onPremisesExtensionAttributes",
+               "onPremisesSamAccountName", "signInActivity", "onPremisesSyncEnabled"]
+
+
+def _text(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return v if isinstance(v, str) else json.dumps(v)
+
+
+def users_flat(all_pages):
+    out = []
+    for _, u in items(all_pages, "users", USER_FIELDS):
+        ext = u["onPremisesExtensionAttributes"] or {}
+        sign = u["signInActivity"] or {}
+        out.append((
+            u["id"], u["userPrincipalName"], u["employeeId"], u["mail"], u["companyName"], u["surname"],
+            u["displayName"], u["jobTitle"], u["accountEnabled"], u["userType"],
+            ext.get("extensionAttribute8"), ext.get("extensionAttribute9"), ext.get("extensionAttribute10"),
+            ext.get("extensionAttribute14"), ext.get("extensionAttribute15"), u["onPremisesSamAccountName"],
+            iso(sign.get("lastSignInDateTime")), iso(sign.get("lastNonInteractiveSignInDateTime")),
+            iso(sign.get("lastSuccessfulSignInDateTime")), _text(u["onPremisesSyncEnabled"]),
+        ))
+    return out
+
+
+def primary_phones(all_pages):
+    out = []
+    for _, p in items(all_pages, "phones", ["id", "userPrincipalName", "telephoneNumbers"]):
+        prim = [e for e in (p["telephoneNumbers"] or []) if e and e.get("assignmentCategory") == "primary"]
+        if prim:
+            out.append((p["id"], p["userPrincipalName"], prim[0].get("telephoneNumber")))
+    return out
+
+
+RISK_FIELDS = ["id", "riskState", "riskLevel", "riskDetail", "riskLastUpdatedDateTime"]
+
+
+def risks_flat(all_pages):
+    return [
+        (r["id"], r["riskState"], r["riskLevel"], r["riskDetail"], iso(r["riskLastUpdatedDateTime"]))
+        for _, r in items(all_pages, "risks", RISK_FIELDS)
+    ]
+
+
+def snapshot(all_pages):
+    phones = {(p[0], p[1]): p[2] for p in primary_phones(all_pages)}
+    risks = {r[0]: r[1:] for r in risks_flat(all_pages)}
+    return [
+        u + (phones.get((u[0], u[1])),) + tuple(risks.get(u[0], (None, None, None, None)))
+        for u in users_flat(all_pages)
+    ]
+
+
+RESULT_FIELDS = ["isCompromised", "compromisedDateTime", "assignedTrainingsCount", "completedTrainingsCount",
+                 "inProgressTrainingsCount", "reportedPhishDateTime", "simulationUser", "simulationEvents",
+                 "trainingEvents"]
+
+
+def campaign_results(all_pages):
+    return [(p["parent_id"], r) for p, r in items(all_pages, "campaign_results", RESULT_FIELDS, None, True)]
+
+
+def campaign_events_flat(all_pages):
+    out = []
+    for sim, r in campaign_results(all_pages):
+        user = r["simulationUser"] or {}
+        for i, e in enumerate(r["simulationEvents"] or []):
+            out.append((sim, user.get("userId"), user.get("email"), i + 1, e.get("eventName"),
+                        iso(e.get("eventDateTime")), e.get("ipAddress"), e.get("osPlatformDeviceDetails"),
+                        e.get("browser")))
+    return out
+
+
+def training_events_flat(all_pages):
+    out = []
+    for sim, r in campaign_results(all_pages):
+        user = r["simulationUser"] or {}
+        for t in r["trainingEvents"] or []:
+            a = t.get("trainingAssignedProperties")
+            u = t.get("trainingUpdatedProperties")
+            c = t.get("trainingCompletedProperties")
+            impact = (c or {}).get("potentialScoreImpact")
+            if impact is None:
+                impact = (a or {}).get("potentialScoreImpact")
+            out.append((sim, user.get("userId"), t.get("displayName"), t.get("latestTrainingStatus"),
+                        iso((a or {}).get("contentDateTime")), iso((u or {}).get("contentDateTime")),
+                        iso((c or {}).get("contentDateTime")), f32(impact)))
+    return out
+
+
+def feed_page_health(folder):
+    rows = pq.read_table(f"{folder}/feed_pages.parquet").to_pylist()
+    top = defaultdict(int)
+    for r in rows:
+        top[(r["seed_url"], r["page_no"])] = max(top[(r["seed_url"], r["page_no"])], r["attempt"])
+    out = []
+    for r in rows:
+        body, status = r["body"], r["http_status"]
+        if status == 429:
+            cls = "throttled"
+        elif not is_json(body):
+            cls = "non_json"
+        elif status >= 400:
+            cls = "failed"
+        else:
+            cls = "ok"
+        code = msg = None
+        if cls in ("throttled", "failed") and is_json(body) and isinstance(json.loads(body), dict):
+            err = json.loads(body).get("error")
+            err = err if isinstance(err, dict) else {}
+            code = _text(err.get("code")) or "UNKNOWN"
+            msg = _text(err.get("message")) or body
+        out.append((r["page_id"], r["feed"], r["seed_url"], r["page_no"], r["attempt"], status, cls, code, msg,
+                    r["attempt"] == top[(r["seed_url"], r["page_no"])]))
+    return out
+
+
+def identity_clusters(all_pages):
+    users = users_flat(all_pages)
+    parent = {u[0]: u[0] for u in users}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owners = {}
+    for u in users:
+        for kind, v in (("mail", u[3] and u[3].strip().lower()), ("employee_id", u[2] and u[2].strip()),
+                        ("mifare_card", u[14] and u[14].strip().upper())):
+            if v:
+                if (kind, v) in owners:
+                    a, b = find(owners[(kind, v)]), find(u[0])
+                    if a != b:
+                        parent[max(a, b)] = min(a, b)
+                else:
+                    owners[(kind, v)] = u[0]
+    groups = defaultdict(list)
+    for u in users:
+        groups[find(u[0])].append(u[0])
+    return [(m, min(g), len(g)) for g in groups.values() if len(g) >= 2 for m in g]
