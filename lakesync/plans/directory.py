@@ -130,9 +130,9 @@ def risks_flat(pages: DataFrame) -> DataFrame:
     )
 
 
-def snapshot(pages: DataFrame) -> DataFrame:
+def snapshot(pages: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Users left-joined to their primary phone (id and name) and risk (id)."""
-    users = users_flat(pages)
+    users = users_flat(pages) if users is None else users
     phones = primary_phones(pages)
     risks = risks_flat(pages)
     joined = users.join(phones, ["user_id", "user_principal_name"], "left").join(
@@ -246,12 +246,15 @@ def enabled_member_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def directory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Build the snapshot and replace the raw table with it (schema included)."""
-    fresh = snapshot(_pages(spark, folder))
-    users = users_flat(_pages(spark, folder))
-    if users.isEmpty():
-        raise ValueError("the users feed has no items")
-    store = TableStore(spark, work_dir(spark, "directory-snapshot"))
-    return store.write("directory_raw", fresh)
+    pages = _pages(spark, folder)
+    users = users_flat(pages).persist()
+    try:
+        if users.isEmpty():
+            raise ValueError("the users feed has no items")
+        store = TableStore(spark, work_dir(spark, "directory-snapshot"))
+        return store.write("directory_raw", snapshot(pages, users))
+    finally:
+        users.unpersist()
 
 
 def directory_sync(spark: SparkSession, folder: str) -> DataFrame:

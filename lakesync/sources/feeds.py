@@ -144,13 +144,18 @@ def distinct_items(items: DataFrame, id_col: str | None = "id", scope: Sequence[
     """Identical items once; with ``id_col``, one id with differing items fails.
 
     ``scope`` names columns within which identity is judged (e.g. one
-    campaign's results).  NULL ids are not checked against each other.
+    campaign's results).  NULL ids are not checked against each other: the
+    per-id window keys them by a hash of the whole item instead, so they
+    spread over tasks rather than gathering in one.
     """
     once = items.dropDuplicates()
     if id_col is None:
         return once
-    per_id = Window.partitionBy(*scope, id_col)
-    clash = F.col(id_col).isNotNull() & (F.count(F.lit(1)).over(per_id) > 1)
+    whole = F.xxhash64(*[F.col(c) for c in once.columns]).cast("string")
+    window_key = F.coalesce(F.col(id_col), F.concat(F.lit("\u0000"), whole))
+    clash = F.col(id_col).isNotNull() & (
+        F.count(F.lit(1)).over(Window.partitionBy(*scope, window_key)) > 1
+    )
     guarded = F.when(
         clash, F.raise_error(F.concat(F.lit("conflicting items for id "), F.col(id_col)))
     ).otherwise(F.col(id_col))
