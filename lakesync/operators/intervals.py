@@ -182,3 +182,53 @@ def coalesce_spans(
         .alias(end),
         F.count(F.lit(1)).alias("spans"),
     ).drop("__island")
+
+
+def overlapping_pairs(
+    spans: DataFrame,
+    key: str,
+    span_id: str,
+    start: str = "start_date",
+    end: str = "end_date",
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Pairs of usable spans of one key that share at least one day.
+
+    A binned range join: each span is listed once per calendar year it
+    touches, and spans meet on (key, year) instead of on the key alone, so
+    a key with many spans over many years is spread across join partitions
+    and spans far apart in time are never compared.  A pair is emitted only
+    in the year its overlap starts, so it appears exactly once.  Open spans
+    run to the latest start date in the table (no overlap can begin later).
+
+    Returns ``key, a_<col>, b_<col>`` for ``span_id``, ``start``, ``end`` and
+    ``carry``, with ``a_<span_id> < b_<span_id>``.
+    """
+    usable = spans.where(
+        F.col(key).isNotNull()
+        & F.col(span_id).isNotNull()
+        & F.col(start).isNotNull()
+        & (F.col(end).isNull() | (F.col(end) >= F.col(start)))
+    )
+    horizon = usable.agg(F.max(start)).first()[0]
+    if horizon is None:
+        horizon_col = F.col(start)
+    else:
+        horizon_col = F.greatest(F.col(start), F.lit(horizon))
+    last = F.coalesce(F.col(end), horizon_col)
+    cols = [span_id, start, end, *carry]
+    binned = usable.select(
+        key, *cols, F.explode(F.sequence(F.year(start), F.year(F.least(last, horizon_col)))).alias("__year")
+    )
+    a = binned.select(key, "__year", *[F.col(c).alias(f"a_{c}") for c in cols])
+    b = binned.select(F.col(key).alias("__bkey"), F.col("__year").alias("__byear"), *[F.col(c).alias(f"b_{c}") for c in cols])
+    far = F.lit("9999-12-31").cast("date")
+    cond = (
+        (F.col(key) == F.col("__bkey"))
+        & (F.col("__year") == F.col("__byear"))
+        & (F.col(f"a_{span_id}") < F.col(f"b_{span_id}"))
+        & (F.col(f"a_{start}") <= F.coalesce(F.col(f"b_{end}"), far))
+        & (F.col(f"b_{start}") <= F.coalesce(F.col(f"a_{end}"), far))
+        & (F.year(F.greatest(F.col(f"a_{start}"), F.col(f"b_{start}"))) == F.col("__year"))
+    )
+    return a.join(b, cond, "inner").drop("__year", "__bkey", "__byear")

@@ -244,12 +244,15 @@ def enabled_member_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return u.where(F.col("account_enabled") & (F.col("account_type") == "Member"))
 
 
-def directory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the snapshot and replace the raw table with it (schema included)."""
+def directory_snapshot(spark: SparkSession, folder: str, allow_empty: bool = False) -> DataFrame:
+    """Build the snapshot and replace the raw table with it (schema included).
+
+    A users feed without items is refused unless ``allow_empty``.
+    """
     pages = _pages(spark, folder)
     users = users_flat(pages).persist()
     try:
-        if users.isEmpty():
+        if not allow_empty and users.isEmpty():
             raise ValueError("the users feed has no items")
         store = TableStore(spark, work_dir(spark, "directory-snapshot"))
         return store.write("directory_raw", snapshot(pages, users))

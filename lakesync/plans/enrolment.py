@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.functions.timestamps import month_start
-from lakesync.operators.intervals import coalesce_spans, covers
+from lakesync.operators.intervals import coalesce_spans, covers, overlapping_pairs
 from lakesync.sources.tables import read_table
 
 ROLL_DATE = dt.date(2025, 5, 15)
@@ -71,28 +71,17 @@ def roll_on_date(spark: SparkSession, folder: str, as_of: dt.date = ROLL_DATE) -
 def students_in_multiple_schools(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of one student's spans at different schools that share a day.
 
-    A sweep in start order per student: each span is compared only with the
-    spans that start before it ends, found by a range join on the student
-    key; the span lists of one student are a handful of rows.
+    Candidate pairs come from a binned range join on (student, year)
+    (``overlapping_pairs``), never from every pair of a student's spans.
     """
-    e = usable_spans(read_table(spark, folder, "enrolments")).select(
-        "student_unique_id", "enrolment_unique_id", "application_id", "start_date", "end_date"
-    )
-    a, b = e.alias("a"), e.alias("b")
-    far = F.lit("9999-12-31").cast("date")
-    overlap = (
-        (F.col("a.student_unique_id") == F.col("b.student_unique_id"))
-        & (F.col("a.enrolment_unique_id") < F.col("b.enrolment_unique_id"))
-        & (F.col("a.application_id") != F.col("b.application_id"))
-        & (F.col("a.start_date") <= F.coalesce(F.col("b.end_date"), far))
-        & (F.col("b.start_date") <= F.coalesce(F.col("a.end_date"), far))
-    )
-    return a.join(b, overlap, "inner").select(
-        F.col("a.student_unique_id").alias("student_unique_id"),
-        F.col("a.enrolment_unique_id").alias("first_enrolment"),
-        F.col("b.enrolment_unique_id").alias("second_enrolment"),
-        F.greatest("a.start_date", "b.start_date").alias("overlap_start"),
-        F.least("a.end_date", "b.end_date").alias("overlap_end"),
+    e = read_table(spark, folder, "enrolments")
+    pairs = overlapping_pairs(e, "student_unique_id", "enrolment_unique_id", carry=("application_id",))
+    return pairs.where(F.col("a_application_id") != F.col("b_application_id")).select(
+        "student_unique_id",
+        F.col("a_enrolment_unique_id").alias("first_enrolment"),
+        F.col("b_enrolment_unique_id").alias("second_enrolment"),
+        F.greatest("a_start_date", "b_start_date").alias("overlap_start"),
+        F.least("a_end_date", "b_end_date").alias("overlap_end"),
     )
 
 

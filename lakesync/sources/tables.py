@@ -31,7 +31,13 @@ ATTEMPT_PREFIX = "attempt="
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table ``<folder>/<name>.parquet``."""
+    """A Parquet table ``<folder>/<name>.parquet``.
+
+    Every job starts by reading its inputs here, so this is also where the
+    session is pinned to UTC: all time parsing and day arithmetic assume it.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -219,3 +219,19 @@ def test_store_refuses_schema_change_and_keeps_old_version(spark, tmp_path):
     with pytest.raises(Exception):
         store.write("t", bad)
     assert [tuple(r) for r in store.read("t").collect()] == [(1,)]
+
+
+def test_overlapping_pairs_once_across_years(spark):
+    from lakesync.operators.intervals import overlapping_pairs
+
+    spans = _spans(spark, [
+        ("s1", D(2020, 3, 1), D(2024, 6, 30), "a"),    # long span, many years
+        ("s1", D(2022, 12, 31), D(2023, 1, 2), "b"),   # overlap with a crosses a year end
+        ("s1", D(2024, 6, 30), None, "c"),             # touches a on its last day, open
+        ("s1", D(2025, 1, 1), D(2025, 1, 1), "d"),     # inside c only
+        ("s1", D(2019, 1, 1), D(2019, 12, 31), "e"),   # before all
+        ("s2", D(2021, 1, 1), None, "f"),
+        ("s2", D(2021, 5, 1), D(2020, 1, 1), "g"),     # ends before it starts: ignored
+    ])
+    got = sorted((r.a_eid, r.b_eid) for r in overlapping_pairs(spans, "sid", "eid").collect())
+    assert got == [("a", "b"), ("a", "c"), ("c", "d")]
