@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.timestamps import month_start
@@ -85,6 +85,25 @@ def students_in_multiple_schools(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def enrolment_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of days between a student's merged enrolment periods.
+
+    Marks dated in a gap can never be valid; listing the gaps shows where
+    enrolment records are missing.  One row per gap: the first and last
+    uncovered day and its length.  The window holds one student's merged
+    periods, a handful of rows.
+    """
+    periods = coalesce_spans(read_table(spark, folder, "enrolments"), "student_unique_id")
+    nxt = F.lead("start_date").over(Window.partitionBy("student_unique_id").orderBy("start_date"))
+    gaps = periods.withColumn("__next", nxt).where(F.col("__next").isNotNull() & F.col("end_date").isNotNull())
+    return gaps.select(
+        "student_unique_id",
+        F.date_add("end_date", 1).alias("gap_start"),
+        F.date_sub("__next", 1).alias("gap_end"),
+        (F.datediff("__next", "end_date") - 1).cast("int").alias("gap_days"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 INVALID_ENROLMENT_SPANS_SQL = """
@@ -135,3 +154,11 @@ SELECT student_unique_id, min(s) AS start_date,
        CASE WHEN bool_or(open) THEN NULL ELSE max(e) END AS end_date, count(*)::BIGINT AS spans
 FROM g GROUP BY student_unique_id, island
 """
+
+ENROLMENT_COVERAGE_GAPS_SQL = f"""
+WITH p AS ({ENROLMENT_SPANS_MERGED_SQL}),
+n AS (SELECT *, lead(start_date) OVER (PARTITION BY student_unique_id ORDER BY start_date) AS nxt FROM p)
+SELECT student_unique_id, CAST(end_date + 1 AS DATE) AS gap_start, CAST(nxt - 1 AS DATE) AS gap_end,
+       (nxt - end_date - 1)::INT AS gap_days
+FROM n WHERE nxt IS NOT NULL AND end_date IS NOT NULL
+"""
