@@ -7,10 +7,10 @@ Three continuous jobs, each restartable from its checkpoint:
   exactly-once across restarts.  The enrolment span index is a static side
   of a stream-static join, so only marks flow through the stream.
 * ``start_mark_counts`` - running counts per (school, day, mark code) over
-  distinct rows.  Streaming de-duplication keeps the distinct rows in the
-  state store (use the RocksDB provider on a cluster, so state spills to
-  local disk and is snapshotted to the checkpoint); counts are rewritten as
-  a new table version after every micro-batch.
+  distinct rows.  Streaming de-duplication keeps one state entry per
+  distinct row (use the RocksDB provider on a cluster, so state spills to
+  local disk and is snapshotted to the checkpoint); each micro-batch logs
+  only the counts of rows it sees for the first time.
 * ``attendance_sync_stream`` - the attendance merge run once per arriving
   extract file: each micro-batch is one extract, merged into the stored
   history with its own delete bound.  The merge is idempotent, so a replayed
@@ -57,33 +57,57 @@ def flag_marks_stream(marks: DataFrame, enrolments: DataFrame, sink: str, checkp
     )
 
 
-def mark_counts(marks: DataFrame) -> DataFrame:
-    """Distinct rows counted per (school, day, mark code), with distinct keys."""
-    return (
-        marks.select(*MARK_COLUMNS)
-        .dropDuplicates()
-        .groupBy("application_id", "date", "mark_code")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.size(F.collect_set(KEY)).cast("bigint").alias("keys"),
-        )
-    )
+GROUP = ["application_id", "date", "mark_code"]
+ROWS_LOG = "mark_counts_rows_log"
+KEYS_LOG = "mark_counts_keys_log"
 
 
-def start_mark_counts(marks: DataFrame, store: TableStore, table: str, checkpoint: str):
+def _count_new(store: TableStore, log: str, column: str):
+    """foreachBatch body: count this batch's first-seen rows per group into ``log``."""
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(table, batch)
+        counts = batch.groupBy(*GROUP).agg(F.count(F.lit(1)).alias(column))
+        store.append_batch(log, counts, batch_id)
 
-    return (
-        mark_counts(marks)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    return publish
+
+
+def counts_from_logs(store: TableStore, rows_schema, keys_schema) -> DataFrame:
+    """Running counts: the per-batch counts of both logs summed per group."""
+    rows = store.read_batches(ROWS_LOG, rows_schema).groupBy(*GROUP).agg(F.sum("rows").alias("rows"))
+    keys = store.read_batches(KEYS_LOG, keys_schema).groupBy(*GROUP).agg(F.sum("keys").alias("keys"))
+    joined = rows.join(keys, [rows[c].eqNullSafe(keys[c]) for c in GROUP], "left")
+    return joined.select(
+        *[rows[c] for c in GROUP],
+        F.col("rows").cast("bigint").alias("rows"),
+        F.coalesce(F.col("keys"), F.lit(0)).cast("bigint").alias("keys"),
     )
 
 
+def start_mark_counts(marks: DataFrame, store: TableStore, checkpoint: str):
+    """Two de-duplicating streams feeding per-batch count logs.
+
+    Streaming de-duplication emits each distinct row (and each distinct
+    (group, key) pair) once, in the micro-batch where it first lands; its
+    state is one entry per distinct row, held in the state store (use the
+    RocksDB provider on a cluster).  Each micro-batch appends only its new
+    counts, keyed by batch id, so a replayed batch is never counted twice and
+    no group ever gathers its rows or keys in one place.
+    """
+    rows = marks.select(*MARK_COLUMNS).dropDuplicates()
+    pairs = marks.select(*GROUP, KEY).where(F.col(KEY).isNotNull()).dropDuplicates()
+    queries = []
+    for name, df, log, column in (("rows", rows, ROWS_LOG, "rows"), ("keys", pairs, KEYS_LOG, "keys")):
+        queries.append(
+            df.writeStream.outputMode("append")
+            .foreachBatch(_count_new(store, log, column))
+            .option("checkpointLocation", f"{checkpoint}/{name}")
+            .trigger(availableNow=True)
+            .start()
+        )
+    return queries
+
+
 def attendance_sync_stream(marks: DataFrame, enrolments: DataFrame, store: TableStore, checkpoint: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         sync_attendance(store, batch, enrolments)
@@ -117,9 +141,12 @@ def marks_stream_flags(spark: SparkSession, folder: str) -> DataFrame:
 def mark_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "mark-counts")
     store = TableStore(spark, f"{root}/tables")
-    query = start_mark_counts(_marks_stream(spark, folder), store, "mark_counts", f"{root}/_checkpoint")
-    query.awaitTermination()
-    return store.read("mark_counts")
+    marks = _marks_stream(spark, folder)
+    for query in start_mark_counts(marks, store, f"{root}/_checkpoint"):
+        query.awaitTermination()
+    group_ddl = "application_id STRING, date DATE, mark_code STRING"
+    counts = counts_from_logs(store, f"{group_ddl}, rows BIGINT", f"{group_ddl}, keys BIGINT")
+    return store.write("mark_counts", counts)
 
 
 def attendance_sync_incremental(spark: SparkSession, folder: str) -> DataFrame:

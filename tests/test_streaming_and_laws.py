@@ -115,3 +115,52 @@ def test_models_score_every_subject(spark, data_root):
     assert bad.count() == 0
     comp = risk.compromise_risk_model(spark, folder)
     assert comp.where("scope = 'next'").select("user_id").distinct().count() == comp.where("scope = 'next'").count()
+
+
+def test_mark_counts_resume_without_double_counting(spark, data_root, tmp_path):
+    from tests.compare import diff, duck
+    from lakesync.streaming.marks import MARK_COUNTS_STREAM_SQL
+
+    src = os.path.join(data_root, "odd")
+    marks = spark.read.parquet(f"{src}/roll_call_marks.parquet")
+    first, second = marks.randomSplit([0.5, 0.5], seed=3)
+    landing = tmp_path / "landing"
+    first.write.parquet(str(landing / "roll_call_marks-1"))
+    store = TableStore(spark, f"file://{tmp_path}/store")
+    checkpoint = f"file://{tmp_path}/checkpoint"
+
+    def run():
+        stream = marks_stream.landed_files(spark, f"file://{landing}/*", "part-", marks.schema)
+        for q in marks_stream.start_mark_counts(stream, store, checkpoint):
+            q.awaitTermination()
+
+    run()
+    # The second extract repeats part of the first one.
+    second.unionByName(first.limit(50)).write.parquet(str(landing / "roll_call_marks-2"))
+    run()
+    # Replaying a logged batch must not count it twice.
+    log = store.batch_paths(marks_stream.ROWS_LOG)[0]
+    store.append_batch(marks_stream.ROWS_LOG, spark.read.parquet(log), 0)
+    group = "application_id STRING, date DATE, mark_code STRING"
+    counts = marks_stream.counts_from_logs(store, f"{group}, rows BIGINT", f"{group}, keys BIGINT")
+    assert diff(counts, duck(src), MARK_COUNTS_STREAM_SQL) is None
+
+
+def test_flag_stream_resumes_without_loss_or_repeats(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "odd")
+    marks = spark.read.parquet(f"{src}/roll_call_marks.parquet")
+    enrolments = spark.read.parquet(f"{src}/enrolments.parquet")
+    first, second = marks.randomSplit([0.5, 0.5], seed=5)
+    landing = tmp_path / "landing"
+    sink, checkpoint = f"file://{tmp_path}/flagged", f"file://{tmp_path}/checkpoint"
+
+    def run():
+        stream = marks_stream.landed_files(spark, f"file://{landing}/*", "part-", marks.schema)
+        marks_stream.flag_marks_stream(stream, enrolments, sink, checkpoint).awaitTermination()
+
+    first.write.parquet(str(landing / "a"))
+    run()
+    run()  # a restart with nothing new adds nothing
+    second.write.parquet(str(landing / "b"))
+    run()
+    assert spark_rows(spark.read.parquet(sink)) == spark_rows(attendance.flag_marks(marks, enrolments))
