@@ -71,9 +71,12 @@ ROLL_CHECK_DATE = dt.date(2025, 7, 18)
 # ---------------------------------------------------------------- feeds to rows
 
 
-def users_flat(pages: DataFrame) -> DataFrame:
+DIRECTORY_FEEDS = ("users", "phones", "risks")
+
+
+def users_flat(pages: DataFrame, final: DataFrame | None = None) -> DataFrame:
     """One typed, renamed row per account of the users feed."""
-    u = feed_items(pages, "users", schemas.USERS_ITEM)
+    u = feed_items(pages, "users", schemas.USERS_ITEM, final=final)
     ext = "onPremisesExtensionAttributes.extensionAttribute"
     sign = "signInActivity."
     return u.select(
@@ -108,9 +111,9 @@ def _primaries(numbers: Column) -> Column:
     return F.filter(numbers, lambda e: e["assignmentCategory"] == F.lit("primary"))
 
 
-def primary_phones(pages: DataFrame) -> DataFrame:
+def primary_phones(pages: DataFrame, final: DataFrame | None = None) -> DataFrame:
     """The first primary number of each phone item that has one."""
-    p = feed_items(pages, "phones", schemas.PHONES_ITEM)
+    p = feed_items(pages, "phones", schemas.PHONES_ITEM, final=final)
     first = F.element_at(_primaries(F.col("telephoneNumbers")), 1)
     return p.where(F.size(_primaries(F.col("telephoneNumbers"))) > 0).select(
         F.col("id").alias("user_id"),
@@ -119,8 +122,8 @@ def primary_phones(pages: DataFrame) -> DataFrame:
     )
 
 
-def risks_flat(pages: DataFrame) -> DataFrame:
-    r = feed_items(pages, "risks", schemas.RISKS_ITEM)
+def risks_flat(pages: DataFrame, final: DataFrame | None = None) -> DataFrame:
+    r = feed_items(pages, "risks", schemas.RISKS_ITEM, final=final)
     return r.select(
         F.col("id").alias("user_id"),
         F.col("riskState").alias("risk_state"),
@@ -131,10 +134,14 @@ def risks_flat(pages: DataFrame) -> DataFrame:
 
 
 def snapshot(pages: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Users left-joined to their primary phone (id and name) and risk (id)."""
-    users = users_flat(pages) if users is None else users
-    phones = primary_phones(pages)
-    risks = risks_flat(pages)
+    """Users left-joined to their primary phone (id and name) and risk (id).
+
+    The final pages of the three feeds are selected in one pass and shared.
+    """
+    final = final_pages(pages, DIRECTORY_FEEDS)
+    users = users_flat(pages, final) if users is None else users
+    phones = primary_phones(pages, final)
+    risks = risks_flat(pages, final)
     joined = users.join(phones, ["user_id", "user_principal_name"], "left").join(
         risks, ["user_id"], "left"
     )

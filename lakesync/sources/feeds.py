@@ -79,19 +79,28 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def final_pages(pages: DataFrame, feed: str | None = None, strict: bool = True) -> DataFrame:
-    """The highest attempt of each page of ``feed``.
+def final_pages(
+    pages: DataFrame, feed: str | Sequence[str] | None = None, strict: bool = True
+) -> DataFrame:
+    """The highest attempt of each page of ``feed`` (one name or several).
 
     With ``strict`` the job fails when that attempt is not single (two
     different responses with the same attempt number) or not ok (status of
     400 or more, or a body that is not JSON).  Without it, pages whose final
     attempt is not ok are left out, which suits a landing still in progress.
+
+    Pages are hash-partitioned on (seed_url, page_no) once; removing landed
+    copies (which share a page) and ranking attempts both run on that
+    partitioning, so the bodies are shuffled a single time.
     """
-    if feed is not None:
+    if isinstance(feed, str):
         pages = pages.where(F.col("feed") == feed)
+    elif feed is not None:
+        pages = pages.where(F.col("feed").isin(*feed))
     per_page = Window.partitionBy(*PAGE_KEY)
     ranked = (
-        distinct_pages(pages)
+        pages.repartition(*[F.col(c) for c in PAGE_KEY])
+        .dropDuplicates([*PAGE_KEY, "page_id"])
         .withColumn("__top", F.max("attempt").over(per_page))
         .where(F.col("attempt") == F.col("__top"))
         .withColumn("__n", F.count(F.lit(1)).over(per_page))
@@ -144,22 +153,25 @@ def distinct_items(items: DataFrame, id_col: str | None = "id", scope: Sequence[
     """Identical items once; with ``id_col``, one id with differing items fails.
 
     ``scope`` names columns within which identity is judged (e.g. one
-    campaign's results).  NULL ids are not checked against each other: the
-    per-id window keys them by a hash of the whole item instead, so they
-    spread over tasks rather than gathering in one.
+    campaign's results).  Items are hash-partitioned once on (scope, id):
+    removing identical items and checking each id both run on that
+    partitioning.  NULL ids are not checked against each other; they are
+    keyed by a hash of the whole item instead, so they spread over tasks
+    rather than gathering in one.
     """
-    once = items.dropDuplicates()
     if id_col is None:
-        return once
-    whole = F.xxhash64(*[F.col(c) for c in once.columns]).cast("string")
-    window_key = F.coalesce(F.col(id_col), F.concat(F.lit("\u0000"), whole))
+        return items.dropDuplicates()
+    cols = items.columns
+    whole = F.xxhash64(*[F.col(c) for c in cols]).cast("string")
+    keyed = items.withColumn("__id_key", F.coalesce(F.col(id_col), F.concat(F.lit("\u0000"), whole)))
+    once = keyed.repartition(*[F.col(c) for c in scope], F.col("__id_key")).dropDuplicates()
     clash = F.col(id_col).isNotNull() & (
-        F.count(F.lit(1)).over(Window.partitionBy(*scope, window_key)) > 1
+        F.count(F.lit(1)).over(Window.partitionBy(*scope, "__id_key")) > 1
     )
     guarded = F.when(
         clash, F.raise_error(F.concat(F.lit("conflicting items for id "), F.col(id_col)))
     ).otherwise(F.col(id_col))
-    return once.withColumn(id_col, guarded)
+    return once.withColumn(id_col, guarded).select(*cols)
 
 
 def feed_items(
@@ -169,7 +181,14 @@ def feed_items(
     id_col: str | None = "id",
     keep: Sequence[str] = (),
     scope: Sequence[str] = (),
+    final: DataFrame | None = None,
 ) -> DataFrame:
-    """Page rules, item parsing and item de-duplication for one feed."""
-    items = unwrap_items(final_pages(pages, feed), item_ddl, keep=keep)
+    """Page rules, item parsing and item de-duplication for one feed.
+
+    ``final`` passes final pages already selected for several feeds at once
+    (see ``final_pages``), so that jobs reading several feeds shuffle the
+    landed pages only once.
+    """
+    chosen = final_pages(pages, feed) if final is None else final.where(F.col("feed") == feed)
+    items = unwrap_items(chosen, item_ddl, keep=keep)
     return distinct_items(items, id_col=id_col, scope=scope)
