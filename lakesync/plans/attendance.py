@@ -151,15 +151,27 @@ def upsert_marks(history: DataFrame, versions: DataFrame, enrolments: DataFrame)
 def merge_outcome(
     history: DataFrame, versions: DataFrame, enrolments: DataFrame, bound: dt.date | None
 ) -> DataFrame:
-    """Keys updated, inserted, kept and deleted by the merge, and how many valid."""
-    clean = flag_marks(versions.where(F.col(STATUS) == "latest").drop(STATUS), enrolments)
-    batch = clean.select(KEY, F.lit(False).alias("left_out"), F.col("valid_mark").alias("new_valid"))
-    tied = key_status(versions, KEY).where("left_out").select(
-        KEY, F.lit(True).alias("left_out"), F.lit(None).cast("int").alias("new_valid")
+    """Keys updated, inserted, kept and deleted by the merge, and how many valid.
+
+    One pass over the labelled batch, already partitioned on the key, gives
+    each key its ambiguity and the student and date of its newest version;
+    only those are flagged, and history meets them in one join on the key.
+    """
+    latest = F.col(STATUS) == "latest"
+    keys = (
+        versions.where(F.col(STATUS) != "null_key")
+        .groupBy(KEY)
+        .agg(
+            F.max((F.col(STATUS) == "tied").cast("int")).cast("boolean").alias("left_out"),
+            F.max(F.when(latest, F.col(STUDENT))).alias(STUDENT),
+            F.max(F.when(latest, F.col("date"))).alias("date"),
+        )
+    )
+    flagged = flag_marks(keys, enrolments).select(
+        KEY, "left_out", F.when(~F.col("left_out"), F.col("valid_mark")).alias("new_valid")
     )
-    keys = batch.unionByName(tied)
     old = history.select(KEY, "date", F.col("valid_mark").alias("old_valid"), F.lit(True).alias("in_history"))
-    both = old.join(keys, KEY, "full_outer")
+    both = old.join(flagged, KEY, "full_outer")
     b = F.lit(bound).cast("date")
     outcome = (
         F.when(F.col("left_out") == F.lit(False), F.when(F.col("in_history"), "updated").otherwise("inserted"))
@@ -294,10 +306,12 @@ def batch_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys arriving more than once: rows, distinct versions and extracts.
 
     Distinct versions are counted by grouping on (key, whole row) first, so
-    no per-key list of rows is ever built.
+    no per-key list of rows is ever built; the batch is hash-partitioned on
+    the key once and both grouping levels run on that partitioning.
     """
     marks = read_table(spark, folder, "roll_call_marks").select(*MARK_COLUMNS).where(F.col(KEY).isNotNull())
-    per_version = marks.groupBy(*MARK_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # One shuffle on the key serves both aggregation levels.
+    per_version = marks.repartition(F.col(KEY)).groupBy(*MARK_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_version.groupBy(KEY)
         .agg(
