@@ -132,7 +132,9 @@ def sync_attendance(
         if previous is None and store.exists(history_table):
             previous = store.read(history_table)
         if previous is not None:
-            nxt = merge_marks(previous, versions, enrolments, delete_bound(marks))
+            # Removing copies cannot change the earliest date, so the bound
+            # comes from the cached versions rather than a second scan.
+            nxt = merge_marks(previous, versions, enrolments, delete_bound(versions))
         else:
             latest = versions.where(F.col(STATUS) == "latest").drop(STATUS)
             nxt = flag_marks(latest, enrolments).select(*HISTORY_COLUMNS)
