@@ -5,7 +5,7 @@ import os
 import pytest
 
 from lakesync.plans import campaigns, directory
-from tests import feed_reference as ref
+from tests import feeds_by_hand as ref
 from tests.compare import normalised_rows, spark_rows
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
