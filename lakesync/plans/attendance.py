@@ -326,6 +326,24 @@ def batch_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mark_code_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the merge rewrites stored mark codes, per school.
+
+    For every key the batch updates (its single newest version), compare the
+    stored mark code with the new one; count keys per (school, old code, new
+    code) where they differ, NULL counting as a value.  Large counts of one
+    change (e.g. a late-arrival code replaced by an absence) show a pattern
+    of corrections worth a look before the sync lands.
+    """
+    marks, _, history = _inputs(spark, folder)
+    latest = batch_versions(marks).where(F.col(STATUS) == "latest").select(
+        KEY, "application_id", F.col("mark_code").alias("new_code")
+    )
+    old = history.select(KEY, F.col("mark_code").alias("old_code"))
+    changed = latest.join(old, KEY).where(~F.col("old_code").eqNullSafe(F.col("new_code")))
+    return changed.groupBy("application_id", "old_code", "new_code").agg(F.count(F.lit(1)).alias("keys"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CHANGED_AT_SQL = (
@@ -460,3 +478,12 @@ SELECT attendance_roll_call_record_unique_id, count(*)::BIGINT AS rows,
 FROM roll_call_marks m WHERE attendance_roll_call_record_unique_id IS NOT NULL
 GROUP BY attendance_roll_call_record_unique_id HAVING count(*) > 1
 """
+
+MARK_CODE_CHANGES_SQL = f"""
+{_VERSIONS_SQL},
+clean AS (SELECT * EXCLUDE (ts, is_top, n_top) FROM v WHERE is_top AND n_top = 1)
+SELECT c.application_id, h.mark_code AS old_code, c.mark_code AS new_code, count(*)::BIGINT AS keys
+FROM clean c JOIN roll_call_history h USING (attendance_roll_call_record_unique_id)
+WHERE h.mark_code IS DISTINCT FROM c.mark_code
+GROUP BY 1, 2, 3
+"""
