@@ -308,12 +308,11 @@ def batch_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys arriving more than once: rows, distinct versions and extracts.
 
     Distinct versions are counted by grouping on (key, whole row) first, so
-    no per-key list of rows is ever built; the batch is hash-partitioned on
-    the key once and both grouping levels run on that partitioning.
+    no per-key list of rows is ever built, and copies of one row are
+    collapsed by map-side partial aggregation before any shuffle.
     """
     marks = read_table(spark, folder, "roll_call_marks").select(*MARK_COLUMNS).where(F.col(KEY).isNotNull())
-    # One shuffle on the key serves both aggregation levels.
-    per_version = marks.repartition(F.col(KEY)).groupBy(*MARK_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_version = marks.groupBy(*MARK_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_version.groupBy(KEY)
         .agg(

@@ -89,9 +89,9 @@ def final_pages(
     400 or more, or a body that is not JSON).  Without it, pages whose final
     attempt is not ok are left out, which suits a landing still in progress.
 
-    Pages are hash-partitioned on (seed_url, page_no) once; removing landed
-    copies (which share a page) and ranking attempts both run on that
-    partitioning, so the bodies are shuffled a single time.
+    Landed copies are removed first, with map-side partial aggregation, so a
+    page landed many times is collapsed inside each task before the shuffle;
+    attempts are then ranked in a window holding one page's attempts.
     """
     if isinstance(feed, str):
         pages = pages.where(F.col("feed") == feed)
@@ -99,8 +99,7 @@ def final_pages(
         pages = pages.where(F.col("feed").isin(*feed))
     per_page = Window.partitionBy(*PAGE_KEY)
     ranked = (
-        pages.repartition(*[F.col(c) for c in PAGE_KEY])
-        .dropDuplicates([*PAGE_KEY, "page_id"])
+        distinct_pages(pages)
         .withColumn("__top", F.max("attempt").over(per_page))
         .where(F.col("attempt") == F.col("__top"))
         .withColumn("__n", F.count(F.lit(1)).over(per_page))
@@ -153,9 +152,10 @@ def distinct_items(items: DataFrame, id_col: str | None = "id", scope: Sequence[
     """Identical items once; with ``id_col``, one id with differing items fails.
 
     ``scope`` names columns within which identity is judged (e.g. one
-    campaign's results).  Items are hash-partitioned once on (scope, id):
-    removing identical items and checking each id both run on that
-    partitioning.  NULL ids are not checked against each other; they are
+    campaign's results).  Identical items are removed first, with map-side
+    partial aggregation, so an item repeated many times is collapsed before
+    the shuffle; the per-id check then runs in a window holding one id's
+    distinct items.  NULL ids are not checked against each other; they are
     keyed by a hash of the whole item instead, so they spread over tasks
     rather than gathering in one.
     """
@@ -164,7 +164,7 @@ def distinct_items(items: DataFrame, id_col: str | None = "id", scope: Sequence[
     cols = items.columns
     whole = F.xxhash64(*[F.col(c) for c in cols]).cast("string")
     keyed = items.withColumn("__id_key", F.coalesce(F.col(id_col), F.concat(F.lit("\u0000"), whole)))
-    once = keyed.repartition(*[F.col(c) for c in scope], F.col("__id_key")).dropDuplicates()
+    once = keyed.dropDuplicates()
     clash = F.col(id_col).isNotNull() & (
         F.count(F.lit(1)).over(Window.partitionBy(*scope, "__id_key")) > 1
     )
