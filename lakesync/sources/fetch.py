@@ -25,6 +25,8 @@ import datetime as dt
 import json
 import random
 import time
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -58,6 +60,34 @@ class RetryPolicy:
         return min(self.max_backoff, self.base_backoff * (2**retry)) * jitter(0.7, 1.3)
 
 
+def http_transport(
+    headers: Callable[[], dict[str, str]], timeout: float = 60.0
+) -> Callable[[dict], Transport]:
+    """A ``make_transport`` for plain HTTPS GETs.
+
+    ``headers()`` runs on the executor when a task starts (for example to
+    fetch a bearer token from a secret store), so no credential is ever
+    serialised into the plan or stored in a column.  HTTP error answers are
+    returned like any other response (and landed); network errors and
+    timeouts raise, failing the task, which Spark retries.
+    """
+
+    def make(seed: dict) -> Transport:
+        fixed = headers()
+
+        def get(url: str) -> tuple[int, dict, str]:
+            request = urllib.request.Request(url, headers=fixed)
+            try:
+                with urllib.request.urlopen(request, timeout=timeout) as answer:
+                    return answer.status, dict(answer.headers), answer.read().decode("utf-8", "replace")
+            except urllib.error.HTTPError as err:
+                return err.code, dict(err.headers or {}), err.read().decode("utf-8", "replace")
+
+        return get
+
+    return make
+
+
 def _next_link(body: str, key: str) -> str | None:
     try:
         doc = json.loads(body)
