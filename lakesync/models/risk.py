@@ -43,8 +43,10 @@ def _fit_and_score(
         stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", handleInvalid="keep"))
         encoded.append(f"{c}__vec")
     stages.append(VectorAssembler(inputCols=numeric + encoded, outputCol="features", handleInvalid="keep"))
-    stages.append(LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01))
-    prepared = rows.fillna(0, subset=numeric).fillna("unknown", subset=categorical)
+    stages.append(LogisticRegression(labelCol=label, featuresCol="features", maxIter=25, regParam=0.01))
+    # The feature rows feed several passes (indexing, each optimizer step,
+    # scoring); keep them instead of re-deriving them from the marks each time.
+    prepared = rows.fillna(0, subset=numeric).fillna("unknown", subset=categorical).persist()
     train = prepared.where(~F.col("held_out") & F.col(label).isNotNull())
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(prepared)
@@ -183,18 +185,19 @@ def _account_attributes(pages: DataFrame) -> DataFrame:
 def compromise_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score every account for the next exercise; trained on past results."""
     pages = read_table(spark, folder, "feed_pages")
-    accounts = _account_attributes(pages)
+    accounts = _account_attributes(pages).persist()
+    past = compromise_examples(pages).persist()
     # Idle time is measured from the newest sign-in in the feed (one scalar).
     ref = accounts.agg(F.max("last_sign_in_datetime")).first()[0]
     accounts = accounts.withColumn(
         "days_since_sign_in", F.datediff(F.lit(ref), F.col("last_sign_in_datetime")).cast("double")
     ).drop("last_sign_in_datetime")
-    examples = compromise_examples(pages).join(accounts, "user_id", "inner")
+    examples = past.join(accounts, "user_id", "inner")
     examples = examples.withColumn("held_out", held_out(F.col("user_id")))
     numeric = ["prior_campaigns", "prior_compromised", "prior_reported", "enabled", "has_mail", "days_since_sign_in"]
     categorical = ["job_title", "user_type", "primary_location"]
     stages_input = examples.select("user_id", "held_out", "label", *numeric, *categorical)
-    history = compromise_examples(pages).groupBy("user_id").agg(
+    history = past.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("prior_campaigns"),
         F.sum("label").alias("prior_compromised"),
         F.sum("reported").alias("prior_reported"),
