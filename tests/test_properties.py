@@ -85,3 +85,39 @@ def test_items_do_not_depend_on_page_split(spark, items, cuts):
         return sorted(tuple(r) for r in distinct_items(unwrap_items(spark.createDataFrame(rows, PAGE), schema)).collect())
 
     assert read(pages or one) == read(one) == sorted((d["id"], d["on"]) for d in docs)
+
+
+times = st.sampled_from([None, "junk", "2025-01-01 10:00:00.000", "2025-01-01T10:00:00Z", "2025-01-02 09:00:00.000"])
+
+
+def _parse(t):
+    for fmt in ("%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%SZ"):
+        try:
+            return dt.datetime.strptime(t, fmt)
+        except (TypeError, ValueError):
+            pass
+    return None
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", None]), st.sampled_from(["A", "B"]), times),
+                     max_size=20))
+def test_version_status_equals_brute_force(spark, rows):
+    from lakesync.functions.timestamps import parse_change_time
+    from lakesync.operators.versions import STATUS, version_status
+
+    df = spark.createDataFrame(rows, "k string, v string, t string")
+    got = sorted((r.k or "", r.v, r.t or "", r[STATUS]) for r in version_status(df, "k", parse_change_time("t")).collect())
+    want = []
+    for row in sorted(set(rows), key=lambda r: (r[0] or "", r[1], r[2] or "")):
+        k, v, t = row
+        if k is None:
+            want.append(("", v, t or "", "null_key"))
+            continue
+        same = [r for r in set(rows) if r[0] == k]
+        stamps = [_parse(r[2]) for r in same]
+        top = max((s for s in stamps if s is not None), default=None)
+        at_top = [r for r, s in zip(same, stamps) if s == top]
+        status = "older" if _parse(t) != top else ("tied" if len(at_top) > 1 else "latest")
+        want.append((k, v, t or "", status))
+    assert got == sorted(want)
