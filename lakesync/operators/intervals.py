@@ -116,13 +116,15 @@ def attach_covering_span(
     end: str = "end_date",
     out_id: str = "span_id",
     out_start: str = "span_start",
+    extra: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Every fact plus the id and start of the span that covers it.
 
     When several spans cover, the latest start wins, then the smallest id.
-    Both columns are NULL when none covers.
+    Both columns are NULL when none covers.  ``extra`` lists further span
+    columns to attach, as (span column, output name) pairs.
     """
-    index = span_index(spans, span_key or fact_key, start, end, carry=(span_id,))
+    index = span_index(spans, span_key or fact_key, start, end, carry=(span_id, *[c for c, _ in extra]))
 
     def order(a: Column, b: Column) -> Column:
         return (
@@ -139,6 +141,7 @@ def attach_covering_span(
         .withColumn("__best", F.when(F.size(_covering(F.col(point))) > 0, best))
         .withColumn(out_id, F.col("__best")[span_id])
         .withColumn(out_start, F.col("__best")["start"])
+        .withColumns({name: F.col("__best")[c] for c, name in extra})
         .drop("__best", INDEX_SPANS)
     )
 

@@ -325,6 +325,32 @@ def batch_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def marks_at_other_school(spark: SparkSession, folder: str) -> DataFrame:
+    """Marks recorded at one school while the student is enrolled at another.
+
+    Each mark is attributed to its covering enrolment as in
+    ``marks_with_enrolment`` (latest start, then smallest id); marks whose
+    enrolment belongs to a different school are counted per (recording
+    school, enrolling school), with the students concerned.  Such marks
+    usually mean a register entry under the wrong school.
+    """
+    marks = read_table(spark, folder, "roll_call_marks").select("application_id", STUDENT, "date")
+    attached = attach_covering_span(
+        marks,
+        read_table(spark, folder, "enrolments"),
+        STUDENT,
+        "date",
+        span_id="enrolment_unique_id",
+        extra=(("application_id", "enrolled_application_id"),),
+    )
+    other = attached.where(
+        F.col("span_id").isNotNull() & ~F.col("application_id").eqNullSafe(F.col("enrolled_application_id"))
+    )
+    return other.groupBy("application_id", "enrolled_application_id").agg(
+        F.count(F.lit(1)).alias("marks"), F.count_distinct(STUDENT).alias("students")
+    )
+
+
 def mark_code_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How the merge rewrites stored mark codes, per school.
 
@@ -486,3 +512,18 @@ FROM clean c JOIN roll_call_history h USING (attendance_roll_call_record_unique_
 WHERE h.mark_code IS DISTINCT FROM c.mark_code
 GROUP BY 1, 2, 3
 """
+
+MARKS_AT_OTHER_SCHOOL_SQL = """
+WITH a AS (
+  SELECT m.application_id, m.student_unique_id,
+    (SELECT e.application_id FROM enrolments e WHERE e.student_unique_id = m.student_unique_id
+       AND e.start_date <= m.date AND (e.end_date >= m.date OR e.end_date IS NULL)
+     ORDER BY e.start_date DESC, e.enrolment_unique_id ASC LIMIT 1) AS enrolled_application_id,
+    (SELECT count(*) FROM enrolments e WHERE e.student_unique_id = m.student_unique_id
+       AND e.start_date <= m.date AND (e.end_date >= m.date OR e.end_date IS NULL)) AS covering
+  FROM roll_call_marks m)
+SELECT application_id, enrolled_application_id, count(*)::BIGINT AS marks,
+       count(DISTINCT student_unique_id)::BIGINT AS students
+FROM a WHERE covering > 0 AND application_id IS DISTINCT FROM enrolled_application_id
+GROUP BY 1, 2
+"""
