@@ -235,3 +235,14 @@ def test_overlapping_pairs_once_across_years(spark):
     ])
     got = sorted((r.a_eid, r.b_eid) for r in overlapping_pairs(spans, "sid", "eid").collect())
     assert got == [("a", "b"), ("a", "c"), ("c", "d")]
+
+
+def test_covering_span_carries_extra_columns(spark):
+    spans = spark.createDataFrame([
+        ("s1", D(2025, 1, 1), None, "e1", "school-a"),
+        ("s1", D(2025, 3, 1), D(2025, 3, 31), "e2", "school-b"),
+    ], "sid string, start_date date, end_date date, eid string, school string")
+    facts = spark.createDataFrame([("x", "s1", D(2025, 3, 5)), ("y", "s1", D(2025, 2, 5)), ("z", None, None)], FACTS)
+    out = attach_covering_span(facts, spans, "sid", "d", span_id="eid", extra=(("school", "enrolled_at"),))
+    got = {r.id: (r.span_id, r.enrolled_at) for r in out.collect()}
+    assert got == {"x": ("e2", "school-b"), "y": ("e1", "school-a"), "z": (None, None)}
