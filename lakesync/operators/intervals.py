@@ -4,15 +4,14 @@ A span covers a date when ``start <= date`` and ``end >= date`` or ``end`` is
 NULL (still open); both bounds are inclusive and a NULL date, key or start
 never matches.
 
-Coverage is computed with a *span index*: one row per key holding that key's
-spans as an array of structs.  Facts join the index on the key alone (an
-equi-join Catalyst can hash or broadcast), and the range test runs as a
-higher-order function on the joined array.  Each fact therefore meets exactly
-one index row, so the join never multiplies facts, needs no de-duplication
-afterwards, and keeps repeated facts as they are.
-
-At scale: the index is as large as the number of keys, not facts.  Catalyst
-broadcasts it only while its estimated size is under
+The 0/1 coverage flag joins facts to each key's *coalesced periods* (maximal
+runs of covered days, which never overlap), so a fact matches at most one
+period and the join never multiplies facts.  Choosing *which* span covers a
+fact needs the spans themselves; that uses a *span index*, one row per key
+holding its spans as an array, tested with higher-order functions.
+
+At scale: both sides are as large as the number of keys and spans, not facts.
+Catalyst broadcasts them only while their estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold``; beyond that the join shuffles on the
 key and adaptive execution splits the partition of a hot key (one placeholder
 student may hold a large share of all facts) across several tasks.
@@ -79,15 +78,20 @@ def flag_covered(
     """Every fact, unchanged and in full, plus a 0/1 ``out`` column.
 
     ``out`` is 1 when at least one span of the same key covers ``point``.
-    Overlapping spans do not duplicate facts, and facts that share an id are
-    flagged each on their own.
+    The spans are first coalesced into each key's maximal periods
+    (``coalesce_spans``), which cover exactly the same days and never
+    overlap, so a fact matches at most one period: a left join on the key
+    with the range test keeps every fact once, repeats included, and needs
+    no per-key lists.
     """
-    index = span_index(spans, span_key or fact_key, start, end)
-    hit = F.exists(F.col(INDEX_SPANS), lambda s: covers(F.col(point), s["start"], s["end"]))
-    return (
-        _attach_index(facts, index, fact_key)
-        .withColumn(out, F.when(F.coalesce(hit, F.lit(False)), 1).otherwise(0))
-        .drop(INDEX_SPANS)
+    key = span_key or fact_key
+    periods = coalesce_spans(spans.where(F.col(key).isNotNull()), key, start, end).select(
+        F.col(key).alias("__p_key"), F.col(start).alias("__p_start"), F.col(end).alias("__p_end")
+    )
+    on = (facts[fact_key] == F.col("__p_key")) & covers(F.col(point), F.col("__p_start"), F.col("__p_end"))
+    joined = facts.join(periods, on, "left")
+    return joined.withColumn(out, F.when(F.col("__p_key").isNotNull(), 1).otherwise(0)).drop(
+        "__p_key", "__p_start", "__p_end"
     )
 
 
