@@ -164,3 +164,24 @@ def test_flag_stream_resumes_without_loss_or_repeats(spark, data_root, tmp_path)
     second.write.parquet(str(landing / "b"))
     run()
     assert spark_rows(spark.read.parquet(sink)) == spark_rows(attendance.flag_marks(marks, enrolments))
+
+
+def test_snapshot_stream_resumes_across_landings(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "odd")
+    pages = spark.read.parquet(f"{src}/feed_pages.parquet")
+    # The first landing stops after the first attempt of every page; retries come later.
+    first = pages.where(F.col("attempt") == 1)
+    later = pages.where(F.col("attempt") > 1)
+    landing = tmp_path / "landing"
+    store = TableStore(spark, f"file://{tmp_path}/store")
+    checkpoint = f"file://{tmp_path}/checkpoint"
+
+    def run():
+        stream = marks_stream.landed_files(spark, f"file://{landing}/*", "part-", pages.schema)
+        directory_stream.snapshot_stream(stream, store, "log", "snapshot", checkpoint).awaitTermination()
+
+    first.write.parquet(str(landing / "a"))
+    run()
+    later.write.parquet(str(landing / "b"))
+    run()
+    assert spark_rows(store.read("snapshot")) == spark_rows(directory.snapshot(pages))
