@@ -15,6 +15,10 @@ the current version only when Spark's job commit has written its
 * nothing is ever deleted: unfinished folders are skipped by readers and
   older versions stay for audit until an operator prunes them.
 
+A table has one writer at a time (one scheduled job per table); two jobs
+writing the same table concurrently could pick the same version number, and
+the second would then fail rather than overwrite.
+
 On a catalog with row-level operations (Delta, Iceberg) the same merges map
 to ``DataFrame.mergeInto``; this store is what plain Parquet needs.
 """
