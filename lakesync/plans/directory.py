@@ -480,3 +480,39 @@ def student_account_attendance(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "user_principal_name", "account_enabled", "student_unique_id", "academic_year_name",
         "possible", "present", "rate",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLASS_SQL = """CASE WHEN http_status = 429 THEN 'throttled' WHEN NOT json_valid(body) THEN 'non_json'
+       WHEN http_status >= 400 THEN 'failed' ELSE 'ok' END"""
+
+FEED_PAGE_HEALTH_SQL = f"""
+WITH c AS (
+  SELECT *, {_CLASS_SQL} AS status_class,
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) AS is_object
+  FROM feed_pages)
+SELECT page_id, feed, seed_url, page_no, attempt, http_status, status_class,
+  CASE WHEN status_class IN ('throttled', 'failed') AND is_object
+       THEN coalesce(json_extract_string(body, '$.error.code'), 'UNKNOWN') END AS error_code,
+  CASE WHEN status_class IN ('throttled', 'failed') AND is_object
+       THEN coalesce(json_extract_string(body, '$.error.message'), body) END AS error_message,
+  attempt = max(attempt) OVER (PARTITION BY seed_url, page_no) AS is_last
+FROM c
+"""
+
+FEED_LOAD_AUDIT_SQL = f"""
+WITH d AS (SELECT * FROM feed_pages QUALIFY row_number() OVER (PARTITION BY page_id) = 1),
+c AS (
+  SELECT *, {_CLASS_SQL} AS status_class,
+         attempt = max(attempt) OVER (PARTITION BY seed_url, page_no) AS is_last
+  FROM d)
+SELECT feed, count(DISTINCT seed_url)::BIGINT AS chains,
+  count(DISTINCT (seed_url, page_no))::BIGINT AS pages, count(*)::BIGINT AS responses,
+  count(*) FILTER (WHERE status_class = 'throttled')::BIGINT AS throttled,
+  count(*) FILTER (WHERE status_class = 'non_json')::BIGINT AS non_json,
+  count(*) FILTER (WHERE status_class = 'failed')::BIGINT AS failed,
+  coalesce(sum(CASE WHEN status_class = 'ok' AND is_last
+                    THEN coalesce(json_array_length(body, '$.value'), 0) ELSE 0 END), 0)::BIGINT AS items
+FROM c GROUP BY feed
+"""
