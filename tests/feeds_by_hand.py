@@ -239,3 +239,54 @@ def identity_clusters(all_pages):
     for u in users:
         groups[find(u[0])].append(u[0])
     return [(m, min(g), len(g)) for g in groups.values() if len(g) >= 2 for m in g]
+
+
+STALE_AS_OF = dt.datetime(2025, 7, 19)
+
+
+def stale_accounts(all_pages, days=90):
+    out = []
+    for u in users_flat(all_pages):
+        t = u[18]
+        if u[8] is True and (t is None or t < STALE_AS_OF - dt.timedelta(days=days)):
+            idle = None if t is None else int((STALE_AS_OF - t).total_seconds() // 86400)
+            out.append((u[0], u[1], u[12], u[9], t, idle))
+    return out
+
+
+def duplicate_account_identifiers(all_pages):
+    holders = defaultdict(set)
+    for u in users_flat(all_pages):
+        for kind, v in (("mail", u[3] and u[3].strip().lower()), ("employee_id", u[2] and u[2].strip()),
+                        ("mifare_card", u[14] and u[14].strip().upper()), ("arbor_unique_id", u[13] and u[13].strip())):
+            if v:
+                holders[(kind, v)].add(u[0])
+    return [(k, v, len(ids), sorted(ids)) for (k, v), ids in holders.items() if len(ids) >= 2]
+
+
+def sign_in_time_failures(all_pages):
+    counts = defaultdict(lambda: [0, 0])
+    for _, u in items(all_pages, "users", USER_FIELDS):
+        for name in ("lastSignInDateTime", "lastNonInteractiveSignInDateTime", "lastSuccessfulSignInDateTime"):
+            v = (u["signInActivity"] or {}).get(name)
+            if v is not None:
+                counts[name][0] += 1
+                counts[name][1] += iso(v) is None
+    for _, r in items(all_pages, "risks", RISK_FIELDS):
+        v = r["riskLastUpdatedDateTime"]
+        if v is not None:
+            counts["riskLastUpdatedDateTime"][0] += 1
+            counts["riskLastUpdatedDateTime"][1] += iso(v) is None
+    return [(k, n, f) for k, (n, f) in counts.items()]
+
+
+def campaign_outcomes(all_pages):
+    names = {c["id"]: c["displayName"] for _, c in items(all_pages, "campaigns", ["id", "displayName"])}
+    per = defaultdict(lambda: [0, 0, 0, 0])
+    for sim, r in campaign_results(all_pages):
+        p = per[sim]
+        p[0] += 1
+        p[1] += r["isCompromised"] is True
+        p[2] += r["reportedPhishDateTime"] is not None
+        p[3] += r["completedTrainingsCount"] or 0
+    return [(s, names.get(s), t, c, rep, c / t, rep / t, done) for s, (t, c, rep, done) in per.items()]

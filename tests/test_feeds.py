@@ -21,8 +21,13 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
         (campaigns.campaign_events_flat, ref.campaign_events_flat),
         (campaigns.training_events_flat, ref.training_events_flat),
         (directory.account_identity_clusters, ref.identity_clusters),
+        (directory.stale_accounts, ref.stale_accounts),
+        (directory.duplicate_account_identifiers, ref.duplicate_account_identifiers),
+        (directory.sign_in_time_failures, ref.sign_in_time_failures),
+        (campaigns.campaign_outcomes, ref.campaign_outcomes),
     ],
-    ids=["users", "phones", "risks", "events", "trainings", "clusters"],
+    ids=["users", "phones", "risks", "events", "trainings", "clusters", "stale", "duplicates", "sign_in",
+         "outcomes"],
 )
 def test_feed_job_matches_plain_python(spark, data_root, scale, job, expected):
     folder = os.path.join(data_root, scale)
