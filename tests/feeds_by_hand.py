@@ -290,3 +290,36 @@ def campaign_outcomes(all_pages):
         p[2] += r["reportedPhishDateTime"] is not None
         p[3] += r["completedTrainingsCount"] or 0
     return [(s, names.get(s), t, c, rep, c / t, rep / t, done) for s, (t, c, rep, done) in per.items()]
+
+
+SNAPSHOT_NAMES = [
+    "user_id", "user_principal_name", "employee_id", "mail", "company_name", "surname", "display_name",
+    "job_title", "account_enabled", "account_type", "primary_location", "ciphr_primary_id", "user_type",
+    "arbor_unique_id", "mifare_card", "on_premise_sam_account_name", "last_sign_in_datetime",
+    "last_non_interactive_sign_in_datetime", "last_successful_sign_in_datetime", "on_premise_sync_enabled",
+    "primary_teams_number", "risk_state", "risk_level", "risk_detail", "risk_last_updated_datetime",
+]
+
+
+def _naive(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
+def directory_changes(folder):
+    history = {r["user_id"]: r for r in pq.read_table(f"{folder}/directory_history.parquet").to_pylist()}
+    fresh = {row[0]: dict(zip(SNAPSHOT_NAMES, row)) for row in snapshot(pages(folder))}
+    out = []
+    for uid in set(history) | set(fresh):
+        h, s = history.get(uid), fresh.get(uid)
+        if h is None:
+            out.append((uid, "new", []))
+        elif s is None:
+            out.append((uid, "still_deleted" if h["account_deleted"] else "tombstoned", []))
+        elif h["account_deleted"]:
+            out.append((uid, "revived", []))
+        else:
+            diff = [c for c in SNAPSHOT_NAMES if _naive(h[c]) != s[c]]
+            out.append((uid, "changed" if diff else "unchanged", diff))
+    return out

@@ -81,3 +81,9 @@ def test_empty_snapshot_is_refused(spark, data_root):
     store = TableStore(spark, work_dir(spark, "test-empty"))
     with pytest.raises(ValueError):
         directory.sync_directory(store, fresh)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_directory_changes_match_plain_python(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    assert spark_rows(directory.directory_changes(spark, folder)) == normalised_rows(ref.directory_changes(folder))
