@@ -323,3 +323,56 @@ def directory_changes(folder):
             diff = [c for c in SNAPSHOT_NAMES if _naive(h[c]) != s[c]]
             out.append((uid, "changed" if diff else "unchanged", diff))
     return out
+
+
+def outstanding_training(all_pages):
+    enabled = {u[0]: u[1] for u in users_flat(all_pages) if u[8] is True}
+    best = {}
+    for sim, user, module, status, assigned, *_ in training_events_flat(all_pages):
+        if status == "Completed" or user not in enabled:
+            continue
+        key = (user, sim, module)
+        rank = (assigned is not None, assigned or dt.datetime.min, status is None, status or "")
+        cur = best.get(key)
+        # Latest assigned time wins, then the least status (NULL last).
+        if cur is None or (rank[0], rank[1]) > (cur[0][0], cur[0][1]) or (
+            (rank[0], rank[1]) == (cur[0][0], cur[0][1]) and (rank[2], rank[3]) < (cur[0][2], cur[0][3])
+        ):
+            best[key] = (rank, status, assigned)
+    return [(u, s, m, enabled[u], st, a) for (u, s, m), (_, st, a) in best.items()]
+
+
+def risky_enabled_accounts(all_pages):
+    return [
+        (r[0], r[1], r[7], r[10], r[21], r[22], r[23], r[24])
+        for r in snapshot(all_pages)
+        if r[8] is True and (r[22] == "high" or r[21] in ("atRisk", "confirmedCompromised"))
+    ]
+
+
+def _on_roll(folder, as_of):
+    rows = pq.read_table(f"{folder}/enrolments.parquet").to_pylist()
+    return rows, [
+        e for e in rows
+        if e["start_date"] is not None and e["start_date"] <= as_of and (e["end_date"] is None or e["end_date"] >= as_of)
+    ]
+
+
+def students_without_account(folder, as_of=dt.date(2025, 7, 18)):
+    _, roll = _on_roll(folder, as_of)
+    linked = {u[13] for u in users_flat(pages(folder)) if u[13] is not None}
+    return list({(e["student_unique_id"], e["application_id"]) for e in roll if e["student_unique_id"] not in linked})
+
+
+def accounts_for_departed_students(folder, as_of=dt.date(2025, 7, 18)):
+    rows, roll = _on_roll(folder, as_of)
+    on_roll = {e["student_unique_id"] for e in roll}
+    ends = defaultdict(list)
+    for e in rows:
+        if e["end_date"] is not None:
+            ends[e["student_unique_id"]].append(e["end_date"])
+    return [
+        (u[0], u[1], u[13], max(ends[u[13]]) if ends[u[13]] else None)
+        for u in users_flat(pages(folder))
+        if u[12] == "Student" and u[8] is True and u[13] is not None and u[13] not in on_roll
+    ]

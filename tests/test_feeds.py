@@ -87,3 +87,17 @@ def test_empty_snapshot_is_refused(spark, data_root):
 def test_directory_changes_match_plain_python(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     assert spark_rows(directory.directory_changes(spark, folder)) == normalised_rows(ref.directory_changes(folder))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_more_feed_reports_match_plain_python(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    all_pages = ref.pages(folder)
+    assert spark_rows(campaigns.outstanding_training(spark, folder)) == normalised_rows(
+        ref.outstanding_training(all_pages))
+    assert spark_rows(directory.risky_enabled_accounts(spark, folder)) == normalised_rows(
+        ref.risky_enabled_accounts(all_pages))
+    assert spark_rows(directory.students_without_account(spark, folder)) == normalised_rows(
+        ref.students_without_account(folder))
+    assert spark_rows(directory.accounts_for_departed_students(spark, folder)) == normalised_rows(
+        ref.accounts_for_departed_students(folder))
