@@ -376,3 +376,47 @@ def accounts_for_departed_students(folder, as_of=dt.date(2025, 7, 18)):
         for u in users_flat(pages(folder))
         if u[12] == "Student" and u[8] is True and u[13] is not None and u[13] not in on_roll
     ]
+
+
+def campaign_results_by_role(all_pages):
+    who = {u[0]: (u[7], u[10]) for u in users_flat(all_pages)}
+    per = defaultdict(lambda: [0, 0, 0])
+    for _, r in campaign_results(all_pages):
+        uid = (r["simulationUser"] or {}).get("userId")
+        p = per[who.get(uid, (None, None))]
+        p[0] += 1
+        p[1] += r["isCompromised"] is True
+        p[2] += r["reportedPhishDateTime"] is not None
+    return [(j, loc, t, c, rep, c / t) for (j, loc), (t, c, rep) in per.items()]
+
+
+def repeat_compromised_users(all_pages):
+    seen = defaultdict(lambda: [set(), set(), []])
+    for sim, r in campaign_results(all_pages):
+        uid = (r["simulationUser"] or {}).get("userId")
+        if uid is None:
+            continue
+        s = seen[uid]
+        s[0].add(sim)
+        if r["isCompromised"] is True:
+            s[1].add(sim)
+        t = iso(r["compromisedDateTime"])
+        if t is not None:
+            s[2].append(t)
+    return [(u, len(a), len(c), min(ts) if ts else None) for u, (a, c, ts) in seen.items() if len(c) >= 2]
+
+
+def enabled_member_accounts(all_pages):
+    return [u for u in users_flat(all_pages) if u[8] is True and u[9] == "Member"]
+
+
+def phone_items_with_primary(all_pages):
+    def element(e):
+        e = e or {}
+        return {"telephoneNumber": e.get("telephoneNumber"), "assignmentCategory": e.get("assignmentCategory")}
+
+    return [
+        (p["id"], p["userPrincipalName"], [element(e) for e in p["telephoneNumbers"]])
+        for _, p in items(all_pages, "phones", ["id", "userPrincipalName", "telephoneNumbers"])
+        if any(e and e.get("assignmentCategory") == "primary" for e in (p["telephoneNumbers"] or []))
+    ]

@@ -25,9 +25,13 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
         (directory.duplicate_account_identifiers, ref.duplicate_account_identifiers),
         (directory.sign_in_time_failures, ref.sign_in_time_failures),
         (campaigns.campaign_outcomes, ref.campaign_outcomes),
+        (campaigns.campaign_results_by_role, ref.campaign_results_by_role),
+        (campaigns.repeat_compromised_users, ref.repeat_compromised_users),
+        (directory.enabled_member_accounts, ref.enabled_member_accounts),
+        (directory.phone_items_with_primary, ref.phone_items_with_primary),
     ],
     ids=["users", "phones", "risks", "events", "trainings", "clusters", "stale", "duplicates", "sign_in",
-         "outcomes"],
+         "outcomes", "by_role", "repeat", "members", "phone_items"],
 )
 def test_feed_job_matches_plain_python(spark, data_root, scale, job, expected):
     folder = os.path.join(data_root, scale)
