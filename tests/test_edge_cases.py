@@ -246,3 +246,31 @@ def test_covering_span_carries_extra_columns(spark):
     out = attach_covering_span(facts, spans, "sid", "d", span_id="eid", extra=(("school", "enrolled_at"),))
     got = {r.id: (r.span_id, r.enrolled_at) for r in out.collect()}
     assert got == {"x": ("e2", "school-b"), "y": ("e1", "school-a"), "z": (None, None)}
+
+
+def test_phone_required_fields_inside_arrays(spark, tmp_path):
+    from lakesync.plans import directory
+
+    # Made-up phone-feed pages with deliberately incomplete items.
+    items = [
+        {"id": "u1", "userPrincipalName": "a@x", "telephoneNumbers": [{"telephoneNumber": "1", "assignmentCategory": "primary"}]},
+        {"userPrincipalName": "b@x", "telephoneNumbers": [{"assignmentCategory": "primary"}]},
+        {"id": "u3", "userPrincipalName": None, "telephoneNumbers": [{"telephoneNumber": "3"}, {"telephoneNumber": "4", "assignmentCategory": "alternate"}]},
+        {"id": "u4", "userPrincipalName": "d@x", "telephoneNumbers": None},
+        {"id": "u5", "userPrincipalName": "e@x"},
+    ]
+    rows = [
+        (7, "phones", "s", None, 1, 1, 200, json.dumps({"value": items})),
+        (7, "phones", "s", None, 1, 1, 200, json.dumps({"value": items})),    # landed twice
+        (8, "phones", "s", None, 2, 1, 502, "<html>bad gateway</html>"),        # not a JSON page
+    ]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, PAGE).write.parquet(str(folder / "feed_pages.parquet"))
+    got = sorted((tuple(r) for r in directory.phone_feed_required_fields(spark, str(folder)).collect()),
+                 key=lambda t: (t[0], t[1], t[2] or 0, t[3]))
+    assert got == [
+        (7, 2, None, "id"),
+        (7, 2, 1, "telephoneNumber"),
+        (7, 3, None, "userPrincipalName"),
+        (7, 3, 1, "assignmentCategory"),
+    ]
