@@ -105,3 +105,21 @@ def test_more_feed_reports_match_plain_python(spark, data_root, scale):
         ref.students_without_account(folder))
     assert spark_rows(directory.accounts_for_departed_students(spark, folder)) == normalised_rows(
         ref.accounts_for_departed_students(folder))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_schema_jobs_keep_values(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    history = spark.read.parquet(f"{folder}/directory_history.parquet")
+    widened = directory.directory_widen_schema(spark, folder)
+    assert widened.columns == history.columns
+    assert widened.where("account_deleted IS NOT NULL").count() == 0
+    fresh = directory.snapshot(spark.read.parquet(f"{folder}/feed_pages.parquet"))
+    assert spark_rows(widened.drop("account_deleted")) == spark_rows(fresh)
+
+    migrated = directory.directory_schema_migration(spark, folder)
+    kept = [c for c in history.columns if c not in directory.SIGN_IN_COLUMNS]
+    assert migrated.columns == kept + directory.SIGN_IN_COLUMNS
+    assert [f.dataType.simpleString() for f in migrated.schema.fields[-3:]] == ["timestamp"] * 3
+    assert migrated.where(" OR ".join(f"{c} IS NOT NULL" for c in directory.SIGN_IN_COLUMNS)).count() == 0
+    assert spark_rows(migrated.select(*kept)) == spark_rows(history.select(*kept))
