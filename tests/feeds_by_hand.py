@@ -420,3 +420,39 @@ def phone_items_with_primary(all_pages):
         for _, p in items(all_pages, "phones", ["id", "userPrincipalName", "telephoneNumbers"])
         if any(e and e.get("assignmentCategory") == "primary" for e in (p["telephoneNumbers"] or []))
     ]
+
+
+CAMPAIGN_FIELDS = [
+    "id", "displayName", "description", "attackType", "payloadDeliveryPlatform", "attackTechnique", "status",
+    "createdDateTime", "lastModifiedDateTime", "launchDateTime", "completionDateTime", "isAutomated",
+    "automationId", "durationInDays", "trainingSetting", "oAuthConsentAppDetail", "endUserNotificationSetting",
+    "includedAccountTarget", "excludedAccountTarget", "createdBy", "lastModifiedBy",
+]
+
+
+def campaigns_typed(all_pages):
+    def person(p):
+        return None if p is None else {k: p.get(k) for k in ("email", "id", "displayName")}
+
+    out = []
+    for _, c in items(all_pages, "campaigns", CAMPAIGN_FIELDS):
+        row = [c[f] for f in CAMPAIGN_FIELDS[:-2]] + [person(c["createdBy"]), person(c["lastModifiedBy"])]
+        out.append(tuple(row))
+    return out
+
+
+def directory_headcount(folder):
+    history = {r["user_id"]: r for r in pq.read_table(f"{folder}/directory_history.parquet").to_pylist()}
+    fresh = {row[0]: dict(zip(SNAPSHOT_NAMES, row)) for row in snapshot(pages(folder))}
+    counts = defaultdict(lambda: [0, 0, 0, 0])
+    for uid in set(history) | set(fresh):
+        if uid in fresh:
+            r, deleted, enabled = fresh[uid], False, fresh[uid]["account_enabled"] is True
+        else:
+            r, deleted, enabled = history[uid], True, False
+        c = counts[(r["primary_location"], r["user_type"])]
+        c[0] += 1
+        c[1] += enabled and not deleted
+        c[3] += deleted
+        c[2] += not (enabled and not deleted) and not deleted
+    return [(loc, kind, a, e, d, x) for (loc, kind), (a, e, d, x) in counts.items()]

@@ -123,3 +123,12 @@ def test_schema_jobs_keep_values(spark, data_root, scale):
     assert [f.dataType.simpleString() for f in migrated.schema.fields[-3:]] == ["timestamp"] * 3
     assert migrated.where(" OR ".join(f"{c} IS NOT NULL" for c in directory.SIGN_IN_COLUMNS)).count() == 0
     assert spark_rows(migrated.select(*kept)) == spark_rows(history.select(*kept))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_campaigns_and_headcount_match_plain_python(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    assert spark_rows(campaigns.campaigns_typed(spark, folder)) == normalised_rows(
+        ref.campaigns_typed(ref.pages(folder)))
+    assert spark_rows(directory.directory_headcount(spark, folder)) == normalised_rows(
+        ref.directory_headcount(folder))
