@@ -1,19 +1,15 @@
-"""Connected components of a node-group membership graph, on DataFrames.
-
-Nodes are linked when they share a group (e.g. two accounts with the same
-mail address).  Instead of emitting every pair of nodes within a group, which
-is quadratic in the group's size, labels flow through the groups:
-
-    group label := min label of its nodes        (groupBy group)
-    node label  := min label of its groups       (groupBy node)
-
-Both steps are aggregations with map-side partial aggregation, so a group
-holding a large share of all nodes is reduced on every task before it is
-shuffled.  Labels only decrease, and the loop stops when a round changes no
-label; the number of rounds grows with the graph's diameter, not its size.
-Each round's labels are checkpointed into the session's shared checkpoint
-folder, which cuts the lineage and lets lost executors recover from stored
-state rather than from round one.
+"""Connected components on DataFrames, in few rounds whatever the shape.
+
+``star_components`` alternates two steps over the links until they no longer
+change.  The large-star step ties every larger neighbour of a node to the
+node's smallest neighbour; the small-star step does the same with the smaller
+neighbours.  Every component shrinks to a star around its smallest node in a
+number of rounds that grows with the logarithm of its longest chain.
+
+Smallest neighbours come from an aggregate with map-side partial aggregation,
+joined back to the links, so a node with very many links is never gathered in
+one row or window.  Each round is checkpointed into the session's shared
+folder, which cuts the lineage and lets lost executors recover.
 """
 
 from __future__ import annotations
@@ -22,21 +18,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    links: DataFrame, node: str, group: str, max_rounds: int = 200
-) -> DataFrame:
-    """``node, component`` where component is the smallest node of its component."""
-    edges = links.select(F.col(node).alias("n"), F.col(group).alias("g")).where(
-        F.col("n").isNotNull() & F.col("g").isNotNull()
+def star_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of the links ``(a, b)``.
+
+    The component is its smallest node.  Nodes without a link to another node
+    are not returned.
+    """
+    def state(edges: DataFrame):
+        return edges.agg(F.count("a"), F.expr("bit_xor(xxhash64(a, b))")).first()
+
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
+    edges = edges.distinct().checkpoint()
+    before, after = None, state(edges)
+    while before != after:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        moved = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        before, after = after, state(edges)
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
+    """``node, component`` where nodes that share a group belong together.
+
+    Each node is linked to the smallest node of its groups, so a group costs
+    as many links as it has members.  Rows with a NULL node or group are left
+    out; a node alone in its groups is its own component.
+    """
+    members = links.select(F.col(node).alias("a"), F.col(group).alias("g")).where(
+        F.col("a").isNotNull() & F.col("g").isNotNull()
     ).distinct().checkpoint()
-    labels = edges.groupBy("n").agg(F.min("n").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        nxt = edges.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("label")).checkpoint()
-        moved = nxt.join(labels.withColumnRenamed("label", "old"), "n").where(
-            F.col("label") < F.col("old")
-        )
-        labels = nxt
-        if moved.isEmpty():
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    hubs = members.groupBy("g").agg(F.min("a").alias("b"))
+    found = star_components(members.join(hubs, "g").select("a", "b"))
+    return members.select(F.col("a").alias("node")).distinct().join(found, "node", "left").select(
+        F.col("node").alias(node), F.coalesce("component", "node").alias("component")
+    )
