@@ -23,11 +23,12 @@ returned; an empty table gives an empty result.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm.rows import ascii_words, map_rows
+from lakesync.llm.rows import ascii_words
 from lakesync.operators.components import star_components
 from lakesync.session import work_dir
 from lakesync.sources.tables import read_table
@@ -54,6 +55,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(ones * 2 > total, bitorder="little").view("<i8")[0])
 
 
+def fingerprint_of(text: Column, shingle: int = 3) -> Column:
+    """The SimHash of a text column."""
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+
+    return prints(text)
+
+
 def segment_mask(start: int, length: int, segments: int) -> int:
     """Signed mask of ``length`` ring segments from ``start`` on."""
     edges = [round(i * BITS / segments) for i in range(segments + 1)]
@@ -103,15 +113,14 @@ def near_pairs(prints: DataFrame, segments: int = 5, crowded: int = 64) -> DataF
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
+    """``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` and ``group`` of every row.
 
-    The component's id is the smallest ``doc_id`` that links reach.
+    The component's id is the smallest ``doc_id`` that links reach; ``group``
+    tells components apart also where ids are missing or repeated.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "fingerprints")
-    map_rows(
-        docs.select("doc_id", "text"), lambda i, text: [(i, fingerprint(text, shingle))], "doc_id long, fp long"
-    ).write.parquet(path)
+    docs.select("doc_id", fingerprint_of(F.col("text"), shingle).alias("fp")).write.parquet(path)
     marked = spark.read.parquet(path)
     prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     groups = star_components(near_pairs(prints.select("fp")))
@@ -119,10 +128,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
         "fp", "first_id", F.coalesce("component", "fp").alias("component")
     )
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = placed.join(smallest, "component").select("fp", "component_id")
+    labels = placed.join(smallest, "component").select("fp", "component_id", F.col("component").alias("group"))
     return marked.join(labels, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", "group"
+    )
+
+
+def one_per_component(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """The documents with only the smallest ``doc_id`` of each component left, all columns kept."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")
+    kept = near_duplicates(docs, shingle).groupBy("group").agg(F.min(order).alias("kept")).select(
+        F.col("kept.doc_id").alias("kept_id"), F.conv("kept.fingerprint", 16, -10).cast("long").alias("kept_print")
     )
+    marked = docs.withColumn("_fingerprint", fingerprint_of(F.col("text"), shingle))
+    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked["_fingerprint"] == kept["kept_print"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_fingerprint"]).drop("_fingerprint")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
