@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -14,7 +15,7 @@ def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: st
     Output leaves the worker in slices of 20,000 rows, so a long text that
     yields many rows never has to fit into one batch.
     """
-    names = [part.split()[0] for part in schema.split(",")]
+    names = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
