@@ -109,7 +109,7 @@ def absence_features(history: DataFrame, enrolments: DataFrame) -> DataFrame:
     spans = enrolments.groupBy("student_unique_id").agg(F.count(F.lit(1)).alias("enrolment_spans"))
     label = F.when(
         F.col("later_possible") > 0,
-        (F.lit(1.0) - F.col("later_present_rate") >= PERSISTENT_ABSENCE).cast("double"),
+        (F.round(F.lit(1.0) - F.col("later_present_rate"), 9) >= PERSISTENT_ABSENCE).cast("double"),
     )
     return (
         per.where(F.col("early_possible") > 0)

@@ -9,12 +9,16 @@ window by the school calendar rather than by the number of marks.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.timestamps import parse_change_time, week_start
 from lakesync.sources.tables import read_table
 
+WHITE_SPACE = " \t\n\r\v\f"
+
 
 def _true(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(False))
@@ -25,7 +29,7 @@ def _count_if(cond: Column) -> Column:
 
 
 def _session(c: str = "period") -> Column:
-    return F.upper(F.trim(F.col(c)))
+    return F.upper(F.trim(F.col(c), F.lit(WHITE_SPACE)))
 
 
 def possible_valid_marks(history: DataFrame) -> DataFrame:
@@ -64,7 +68,10 @@ def persistent_absentees(spark: SparkSession, folder: str, threshold: float = 0.
         F.count(F.lit(1)).alias("possible"), _count_if(_true("is_present")).alias("present")
     )
     rate = F.lit(1.0) - F.col("present") / F.col("possible")
-    return per.withColumn("absence_rate", rate).where(F.col("absence_rate") >= threshold)
+    # Decided on exact numbers: in doubles, 1 - 0.9 is just below 0.1.
+    absent = F.col("possible") - F.col("present")
+    reached = absent >= F.lit(Decimal(str(threshold))) * F.col("possible")
+    return per.where(reached).withColumn("absence_rate", rate)
 
 
 def daily_attendance_by_school(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +93,7 @@ def register_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return history.groupBy("attendance_roll_call_unique_id").agg(
         F.count(F.lit(1)).alias("marks"),
         F.count_distinct("student_unique_id").alias("students"),
-        _count_if(code.isNull() | (F.trim(code) == "")).alias("missing_code"),
+        _count_if(code.isNull() | (F.trim(code, F.lit(WHITE_SPACE)) == "")).alias("missing_code"),
         F.min(changed).alias("first_changed"),
         F.max(changed).alias("last_changed"),
     )
@@ -162,7 +169,7 @@ def unauthorised_absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_mark_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     marks = read_table(spark, folder, "roll_call_marks")
-    raw = F.upper(F.trim(F.col("raw_mark")))
+    raw = F.upper(F.trim(F.col("raw_mark"), F.lit(WHITE_SPACE)))
     mismatch = ~raw.eqNullSafe(F.col("mark_code"))
     return (
         marks.where(mismatch)
@@ -249,7 +256,7 @@ SELECT * FROM (
     1.0 - (count(*) FILTER (WHERE is_present))::DOUBLE / count(*) AS absence_rate
   FROM roll_call_history WHERE {_POSSIBLE_VALID} AND academic_year_name IS NOT NULL
   GROUP BY student_unique_id, academic_year_name)
-WHERE absence_rate >= 0.1
+WHERE (possible - present) * 10 >= possible
 """
 
 DAILY_ATTENDANCE_BY_SCHOOL_SQL = """

@@ -64,7 +64,7 @@ SIGN_IN_COLUMNS = [
     "last_successful_sign_in_datetime",
 ]
 
-STALE_AS_OF = dt.datetime(2025, 7, 19, 0, 0, 0)
+STALE_AS_OF = dt.datetime(2025, 7, 19, tzinfo=dt.timezone.utc)
 ROLL_CHECK_DATE = dt.date(2025, 7, 18)
 
 
@@ -166,11 +166,12 @@ def sync_directory(
 
     The raw table is written first and read back, so the merge works from
     stored rows and a second action cannot re-read the feeds.  An empty
-    snapshot would tombstone every account and is refused unless allowed.
+    snapshot would tombstone every account and is refused, before anything is
+    written, unless allowed.
     """
-    raw = store.write(raw_table, fresh.select(*SNAPSHOT_COLUMNS))
-    if not allow_empty and raw.isEmpty():
+    if not allow_empty and fresh.isEmpty():
         raise ValueError("the directory snapshot is empty; refusing to tombstone every account")
+    raw = store.write(raw_table, fresh.select(*SNAPSHOT_COLUMNS))
     live = raw.withColumn("account_deleted", F.lit(False))
     if previous is None and store.exists(base_table):
         previous = store.read(base_table)

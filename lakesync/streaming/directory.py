@@ -57,7 +57,7 @@ def directory_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, f"{root}/tables")
     schema = read_table(spark, folder, "feed_pages").schema
     query = snapshot_stream(
-        landed_files(spark, folder, "feed_pages", schema), store, "feed_page_log", "directory_raw",
+        landed_files(spark, f"{folder.rstrip('/')}/feed_pages.parquet", schema), store, "feed_page_log", "directory_raw",
         f"{root}/_checkpoint",
     )
     query.awaitTermination()

@@ -35,13 +35,15 @@ from lakesync.sources.tables import TableStore, read_table
 
 
 def landed_files(
-    spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream over Parquet files named ``name`` (or ``name.parquet``) in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*")
+    """A stream over the Parquet table at ``path``, one file or a folder of parts."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # Streams accept a single file only when a pattern names it, so the last
+    # letter of a plain path becomes a pattern that matches just that letter.
+    return reader.parquet(path if "*" in path else f"{path[:-1]}[{path[-1]}]")
 
 
 def flag_marks_stream(marks: DataFrame, enrolments: DataFrame, sink: str, checkpoint: str):
@@ -126,7 +128,7 @@ def attendance_sync_stream(marks: DataFrame, enrolments: DataFrame, store: Table
 
 def _marks_stream(spark: SparkSession, folder: str) -> DataFrame:
     schema = read_table(spark, folder, "roll_call_marks").schema
-    return landed_files(spark, folder, "roll_call_marks", schema)
+    return landed_files(spark, f"{folder.rstrip('/')}/roll_call_marks.parquet", schema)
 
 
 def marks_stream_flags(spark: SparkSession, folder: str) -> DataFrame:

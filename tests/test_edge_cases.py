@@ -274,3 +274,14 @@ def test_phone_required_fields_inside_arrays(spark, tmp_path):
         (7, 3, None, "userPrincipalName"),
         (7, 3, 1, "assignmentCategory"),
     ]
+
+
+def test_missing_exactly_a_tenth_is_persistent(spark, tmp_path):
+    from lakesync.plans.attendance_reports import persistent_absentees
+
+    day = dt.date(2025, 1, 6)
+    rows = [(s, "y", i > 0, True, 1, day) for s, marks in (("s", 10), ("t", 11)) for i in range(marks)]
+    spark.createDataFrame(
+        rows, "student_unique_id string, academic_year_name string, is_present boolean, is_possible_attendance boolean, valid_mark int, date date"
+    ).write.parquet(str(tmp_path / "roll_call_history.parquet"))
+    assert [r.student_unique_id for r in persistent_absentees(spark, str(tmp_path)).collect()] == ["s"]

@@ -85,6 +85,7 @@ def test_empty_snapshot_is_refused(spark, data_root):
     store = TableStore(spark, work_dir(spark, "test-empty"))
     with pytest.raises(ValueError):
         directory.sync_directory(store, fresh)
+    assert not store.exists("directory_raw")
 
 
 @pytest.mark.parametrize("scale", SCALES)

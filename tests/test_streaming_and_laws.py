@@ -130,7 +130,7 @@ def test_mark_counts_resume_without_double_counting(spark, data_root, tmp_path):
     checkpoint = f"file://{tmp_path}/checkpoint"
 
     def run():
-        stream = marks_stream.landed_files(spark, f"file://{landing}/*", "part-", marks.schema)
+        stream = marks_stream.landed_files(spark, f"file://{landing}/*", marks.schema)
         for q in marks_stream.start_mark_counts(stream, store, checkpoint):
             q.awaitTermination()
 
@@ -155,7 +155,7 @@ def test_flag_stream_resumes_without_loss_or_repeats(spark, data_root, tmp_path)
     sink, checkpoint = f"file://{tmp_path}/flagged", f"file://{tmp_path}/checkpoint"
 
     def run():
-        stream = marks_stream.landed_files(spark, f"file://{landing}/*", "part-", marks.schema)
+        stream = marks_stream.landed_files(spark, f"file://{landing}/*", marks.schema)
         marks_stream.flag_marks_stream(stream, enrolments, sink, checkpoint).awaitTermination()
 
     first.write.parquet(str(landing / "a"))
@@ -177,7 +177,7 @@ def test_snapshot_stream_resumes_across_landings(spark, data_root, tmp_path):
     checkpoint = f"file://{tmp_path}/checkpoint"
 
     def run():
-        stream = marks_stream.landed_files(spark, f"file://{landing}/*", "part-", pages.schema)
+        stream = marks_stream.landed_files(spark, f"file://{landing}/*", pages.schema)
         directory_stream.snapshot_stream(stream, store, "log", "snapshot", checkpoint).awaitTermination()
 
     first.write.parquet(str(landing / "a"))
@@ -185,3 +185,12 @@ def test_snapshot_stream_resumes_across_landings(spark, data_root, tmp_path):
     later.write.parquet(str(landing / "b"))
     run()
     assert spark_rows(store.read("snapshot")) == spark_rows(directory.snapshot(pages))
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{folder}/roll_call_marks.parquet").repartition(3).write.parquet(str(tmp_path / "roll_call_marks.parquet"))
+    spark.read.parquet(f"{folder}/roll_call_marks.parquet").write.parquet(str(tmp_path / "roll_call_marks_old.parquet"))
+    spark.read.parquet(f"{folder}/enrolments.parquet").write.parquet(str(tmp_path / "enrolments.parquet"))
+    flagged = marks_stream.marks_stream_flags(spark, str(tmp_path))
+    assert flagged.count() == spark.read.parquet(f"{folder}/roll_call_marks.parquet").count()
