@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesync.session import work_dir
 from lakesync.sources.tables import read_table
 
 WINDOW = 8
@@ -46,18 +47,21 @@ def slot_words(text: Column) -> Column:
 
 def template_words(text: Column) -> Column:
     """The same words with placeholders ``#p``, ``#u`` and ``#n`` for names, units and numbers."""
-    text = F.regexp_replace(marked_text(text), r"\p{N}+(?:[.,]\p{N}+)*", " #n ")
-    text = F.regexp_replace(F.regexp_replace(text, r"=[\p{L}\p{M}]+", " #p "), r"\+[\p{L}\p{M}]+", " #u ")
+    text = F.translate(text, "=+#", "   ")
+    text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N}],? )\p{Lu}\p{Ll}[\p{L}\p{M}]*", " #p ")
+    text = F.regexp_replace(text, rf"(\p{{N}} ?)(?:{'|'.join(UNITS)})(?!\p{{L}})", "$1 #u ")
+    text = F.regexp_replace(text, r"\p{N}+(?:[.,]\p{N}+)*", " #n ")
     return F.regexp_extract_all(F.lower(text), F.lit(r"#?[\p{L}\p{M}]+"), F.lit(0))
 
 
 def windows(table: DataFrame, key: str) -> DataFrame:
     """``key, at, hash`` of every template window."""
-    words = table.select(key, template_words(F.col("text")).alias("words")).where(F.size("words") >= WINDOW)
+    words = table.select(key, F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
     hashes = F.transform(
-        F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("words", i, WINDOW))
+        F.sequence(F.lit(0), F.size("words") - WINDOW),
+        lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(WINDOW))),
     )
-    return words.select(key, F.posexplode(hashes).alias("at", "hash"))
+    return words.where(F.size("words") >= WINDOW).select(key, F.posexplode(hashes).alias("at", "hash"))
 
 
 def question_windows(benchmark: DataFrame) -> DataFrame:
@@ -83,6 +87,10 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.count_distinct("hash").alias("found"), F.min("item_at").alias("first"), F.max("item_at").alias("last")
     )
     places = places.withColumn("coverage", F.col("found") / F.col("item_windows")).where(F.col("coverage") >= COVERAGE)
+    # Stored, as both the texts to look at again and the result need them.
+    path = work_dir(docs.sparkSession, "question-places")
+    places.write.parquet(path)
+    places = docs.sparkSession.read.parquet(path)
 
     asked = benchmark.select("item_id", slot_words(F.col("text")).alias("asked"), template_words(F.col("text")).alias("kinds"))
     held = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi").select(
