@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lakesync.functions.timestamps import parse_change_time
 from lakesync.operators.intervals import attach_covering_span, covered_facts, flag_covered
 from lakesync.operators.merge import merge_upsert, merge_window_delete
-from lakesync.operators.versions import STATUS, version_status
+from lakesync.operators.versions import STATUS, key_status, version_status
 from lakesync.session import work_dir
 from lakesync.sources.tables import TableStore, read_table
 
@@ -89,14 +89,13 @@ def merge_marks(
 ) -> DataFrame:
     """The next mark history (see module docstring)."""
     clean = flag_marks(versions.where(F.col(STATUS) == "latest").drop(STATUS), enrolments)
-    tied_keys = versions.where(F.col(STATUS) == "tied").select(KEY).distinct()
     return merge_window_delete(
         history.select(*HISTORY_COLUMNS),
         clean.select(*HISTORY_COLUMNS),
         KEY,
         "date",
         F.lit(bound).cast("date"),
-        protected=tied_keys,
+        batch_keys=key_status(versions, KEY),
     )
 
 
@@ -146,8 +145,9 @@ def sync_attendance(
 
 def upsert_marks(history: DataFrame, versions: DataFrame, enrolments: DataFrame) -> DataFrame:
     """Upsert the newest batch versions into history, deleting nothing."""
-    clean = flag_marks(versions.where(F.col(STATUS) == "latest").drop(STATUS), enrolments)
-    return merge_upsert(history.select(*HISTORY_COLUMNS), clean.select(*HISTORY_COLUMNS), KEY)
+    latest = versions.where(F.col(STATUS) == "latest").drop(STATUS)
+    clean = flag_marks(latest, enrolments).select(*HISTORY_COLUMNS)
+    return merge_upsert(history.select(*HISTORY_COLUMNS), clean, KEY, source_keys=latest)
 
 
 def merge_outcome(
@@ -224,8 +224,11 @@ def mark_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the flagged batch into a working copy of the history, deleting nothing."""
     marks, enrolments, history = _inputs(spark, folder)
     store = TableStore(spark, work_dir(spark, "mark-upsert"))
-    nxt = upsert_marks(history.select(*HISTORY_COLUMNS), batch_versions(marks), enrolments)
-    return store.write("roll_call_history", nxt)
+    versions = batch_versions(marks).persist()
+    try:
+        return store.write("roll_call_history", upsert_marks(history, versions, enrolments))
+    finally:
+        versions.unpersist()
 
 
 def attendance_merge_outcome(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
 def ship_package(spark: SparkSession, package_dir: str) -> None:
@@ -87,13 +87,14 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
 
     Jobs that run Python on executors (the feed fetcher) need the package on
     every worker, as ``--py-files`` would give.  The package is zipped once
-    per session into the shared folder and added with ``addPyFile``.
+    per application into the shared folder and added with ``addPyFile``.
     """
     import os
     import zipfile
 
     package_dir = os.path.abspath(package_dir)
-    if package_dir in _SHIPPED:
+    shipped = (spark.sparkContext.applicationId, package_dir)
+    if shipped in _SHIPPED:
         return
     root = checkpoint_dir(spark)
     if root is None or "://" in root and not root.startswith("file:"):
@@ -109,4 +110,4 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
                     full = os.path.join(dirpath, f)
                     z.write(full, os.path.relpath(full, base))
     spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(package_dir)
+    _SHIPPED.add(shipped)

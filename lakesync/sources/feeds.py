@@ -34,11 +34,14 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def is_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+    """Whether a body is exactly one JSON value, of any size, repeated keys allowed."""
+    # As the only element of an array, a value with text after it does not parse.
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    return F.coalesce(F.size(alone) == 1, F.lit(False))
 
 
 def is_json_object(body: Column) -> Column:
-    return is_json(body) & F.ltrim(body).startswith("{")
+    return is_json(body) & body.rlike(r"^\s*\{")
 
 
 def status_class(http_status: Column, body: Column) -> Column:
@@ -165,13 +168,13 @@ def distinct_items(items: DataFrame, id_col: str | None = "id", scope: Sequence[
     whole = F.xxhash64(*[F.col(c) for c in cols]).cast("string")
     keyed = items.withColumn("__id_key", F.coalesce(F.col(id_col), F.concat(F.lit("\u0000"), whole)))
     once = keyed.dropDuplicates()
-    clash = F.col(id_col).isNotNull() & (
-        F.count(F.lit(1)).over(Window.partitionBy(*scope, "__id_key")) > 1
-    )
-    guarded = F.when(
+    per_id = Window.partitionBy(*scope, "__id_key")
+    clash = F.col(id_col).isNotNull() & (F.col("__versions") > 1)
+    # A filter, so that readers which do not use the id are guarded too.
+    single = F.when(
         clash, F.raise_error(F.concat(F.lit("conflicting items for id "), F.col(id_col)))
-    ).otherwise(F.col(id_col))
-    return once.withColumn(id_col, guarded).select(*cols)
+    ).otherwise(F.lit(True))
+    return once.withColumn("__versions", F.count(F.lit(1)).over(per_id)).where(single).select(*cols)
 
 
 def feed_items(

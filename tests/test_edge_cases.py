@@ -11,6 +11,7 @@ from lakesync.functions.timestamps import parse_change_time, parse_iso_instant
 from lakesync.operators.intervals import attach_covering_span, coalesce_spans, flag_covered
 from lakesync.operators.merge import merge_soft_delete, merge_upsert, merge_window_delete, assert_unique_keys
 from lakesync.operators.versions import STATUS, version_status
+from lakesync.plans import attendance
 from lakesync.sources.feeds import classify_pages, final_pages, unwrap_items
 from lakesync.sources.tables import TableStore
 
@@ -116,8 +117,9 @@ def test_window_delete_merge_rules(spark):
     ], "k string, d date, v string")
     source = spark.createDataFrame([("moved", D(2025, 3, 3), "new"), ("fresh", D(2025, 2, 5), None)],
                                    "k string, d date, v string")
-    protected = spark.createDataFrame([("tied",)], "k string")
-    out = merge_window_delete(target, source, "k", "d", F.lit(D(2025, 2, 1)), protected=protected)
+    tied = spark.createDataFrame([("tied", True)], "k string, left_out boolean")
+    batch_keys = source.select("k", F.lit(False).alias("left_out")).unionByName(tied)
+    out = merge_window_delete(target, source, "k", "d", F.lit(D(2025, 2, 1)), batch_keys=batch_keys)
     got = sorted((r.k, r.d, r.v) for r in out.collect())
     assert got == [
         ("before", D(2025, 1, 1), "old"), ("fresh", D(2025, 2, 5), None), ("moved", D(2025, 3, 3), "new"),
@@ -285,3 +287,18 @@ def test_missing_exactly_a_tenth_is_persistent(spark, tmp_path):
         rows, "student_unique_id string, academic_year_name string, is_present boolean, is_possible_attendance boolean, valid_mark int, date date"
     ).write.parquet(str(tmp_path / "roll_call_history.parquet"))
     assert [r.student_unique_id for r in persistent_absentees(spark, str(tmp_path)).collect()] == ["s"]
+
+
+def test_attendance_merge_flags_its_batch_once(spark, data_root):
+    def enrolment_scans(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("Relation [enrolment_unique_id")
+
+    marks, enrolments, history = (
+        spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("roll_call_marks", "enrolments", "roll_call_history")
+    )
+    versions = attendance.batch_versions(marks)
+    once = enrolment_scans(attendance.flag_marks(marks, enrolments))
+    assert once > 0
+    assert enrolment_scans(attendance.merge_marks(history, versions, enrolments, D(2025, 1, 1))) == once
+    assert enrolment_scans(attendance.upsert_marks(history, versions, enrolments)) == once

@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakesync.plans import campaigns, directory
+from lakesync.sources import feeds
 from tests import feeds_by_hand as ref
 from tests.compare import normalised_rows, spark_rows
 
@@ -133,3 +135,20 @@ def test_campaigns_and_headcount_match_plain_python(spark, data_root, scale):
         ref.campaigns_typed(ref.pages(folder)))
     assert spark_rows(directory.directory_headcount(spark, folder)) == normalised_rows(
         ref.directory_headcount(folder))
+
+
+def test_bodies_are_json_only_as_a_whole(spark):
+    # Made-up response bodies, some damaged on purpose.
+    bodies = [
+        ('{"value":[]}', True), ('{"a":1,"a":2}', True), ("[1, 2]", True), ("{}", True), ('{"value":[]} trailing text', False),
+        ("<html></html>", False), ("", False), (None, False), ('{"value":[', False), ("1,2", False),
+    ]
+    rows = spark.createDataFrame(bodies, "body string, want boolean")
+    assert rows.where(feeds.is_json(F.col("body")) != F.col("want")).collect() == []
+    assert rows.select(feeds.is_json_object(F.lit('\n {"error":{}}'))).first()[0]
+
+
+def test_differing_items_of_one_id_fail_readers_that_do_not_use_it(spark):
+    items = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "id string, n int")
+    with pytest.raises(Exception, match="conflicting items"):
+        feeds.distinct_items(items).select("n").collect()
