@@ -1,10 +1,12 @@
 """Licence and rights notices in texts, also with small spelling differences.
 
 Texts become lower-case words joined by single spaces.  Base phrases must stand
-there word for word.  Longer notices may differ by up to two edits: cut into
-three pieces, at least one piece must then occur unchanged, so exact searches
-for the pieces find all candidates, and a bounded-error match of the whole
-notice verifies each and gives its span and edits.
+there word for word.  Longer notices may differ by up to two edits, those that
+only name a licence by one or none, as other short words come close to them.
+Cut into one piece more than the edits allowed, a notice must have at least one
+piece unchanged, so exact searches for the pieces find all candidates, and a
+bounded-error match of the whole notice verifies each and gives its span and
+edits.
 
 Edge cases: a NULL or empty text has no words, no notices and a score of zero;
 repeated rows are all returned.
@@ -21,28 +23,39 @@ from lakesync.llm.rows import map_rows
 from lakesync.sources.tables import read_table
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+# The label of each notice and the edits allowed.
 NOTICES = {
-    "general public license": "gpl",
-    "all rights reserved": "reserved",
-    "creative commons attribution": "cc-by",
-    "licensed under the apache license": "apache",
-    "permission is hereby granted free of charge": "mit",
-    "redistribution and use in source and binary forms": "bsd",
-    "mozilla public license": "mpl",
-    "released into the public domain": "public-domain",
+    "general public license": ("gpl", 2),
+    "gnu gpl": ("gpl", 0),
+    "all rights reserved": ("reserved", 2),
+    "creative commons attribution": ("cc-by", 2),
+    "licensed under the apache license": ("apache", 2),
+    "apache license": ("apache", 1),
+    "permission is hereby granted free of charge": ("mit", 2),
+    "under the mit license": ("mit", 1),
+    "mit license": ("mit", 0),
+    "mit licence": ("mit", 0),
+    "redistribution and use in source and binary forms": ("bsd", 2),
+    "under the bsd license": ("bsd", 1),
+    "bsd license": ("bsd", 0),
+    "bsd licence": ("bsd", 0),
+    "mozilla public license": ("mpl", 2),
+    "released into the public domain": ("public-domain", 2),
 }
-EDITS = 2
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-def pieces(notice: str) -> list[tuple[int, str]]:
+def pieces(notice: str, edits: int) -> list[tuple[int, str]]:
     """The notice cut into one piece more than the edits allowed, with offsets."""
-    cuts = [round(i * len(notice) / (EDITS + 1)) for i in range(EDITS + 2)]
+    cuts = [round(i * len(notice) / (edits + 1)) for i in range(edits + 2)]
     return [(a, notice[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-SEEDS = [(notice, offset, piece) for notice in NOTICES for offset, piece in pieces(notice)]
-MATCHERS = {n: regex.compile(rf"(?b)(?<![^ ])(?:{regex.escape(n, literal_spaces=True)}){{e<={EDITS}}}(?![^ ])") for n in NOTICES}
+SEEDS = [(notice, offset, piece) for notice, (_, edits) in NOTICES.items() for offset, piece in pieces(notice, edits)]
+MATCHERS = {
+    notice: regex.compile(rf"(?b)(?<![^ ])(?:{regex.escape(notice, literal_spaces=True)}){{e<={edits}}}(?![^ ])")
+    for notice, (_, edits) in NOTICES.items()
+}
 
 
 def places(text: str, part: str):
@@ -71,17 +84,18 @@ def exact_places(text: str) -> list[tuple[int, str]]:
 
 
 def close_notices(text: str) -> list[tuple[int, int, str, int]]:
-    """``(start, end, label, edits)`` of every notice with at most two edits."""
+    """``(start, end, label, edits)`` of every notice within its allowed edits."""
     spans = {}
     for notice, offset, piece in SEEDS:
+        label, edits = NOTICES[notice]
         done = -1
         for at in places(text, piece):
-            low = max(at - offset - EDITS, 0)
+            low = max(at - offset - edits, 0)
             if at < done:
                 continue
-            match = MATCHERS[notice].search(text, low, min(at - offset + len(notice) + EDITS + 1, len(text)))
+            match = MATCHERS[notice].search(text, low, min(at - offset + len(notice) + edits + 1, len(text)))
             if match:
-                spans[match.start(), match.end(), NOTICES[notice]] = sum(match.fuzzy_counts)
+                spans[match.start(), match.end(), label] = sum(match.fuzzy_counts)
                 done = match.end()
     return [(*span, edits) for span, edits in sorted(spans.items())]
 
