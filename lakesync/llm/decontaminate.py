@@ -1,8 +1,8 @@
 """Benchmark questions in training text, also with other numbers, names or units.
 
-Texts become templates: numbers, names (capitalised words inside a sentence)
-and units of measure turn into typed placeholders, all else into lower-case
-words.  Windows of eight template words are hashed and joined with those of
+Texts become templates: numbers, names (runs of capitalised words, at the start
+of a sentence unless the first is a common word) and units of measure turn into
+typed placeholders, all else into lower-case words.  Windows of eight template words are hashed and joined with those of
 the benchmark.  A document holds a question when most of the question's
 windows occur in it and the slots agree: each value of the question always
 maps to one value of the document.
@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesync.llm.page_text import STOP_WORDS
 from lakesync.session import work_dir
 from lakesync.sources.tables import read_table
 
@@ -32,25 +33,46 @@ UNITS = (
     "month months year years dollar dollars euro euros cent cents percent degrees"
 ).split()
 
+# Words that often begin a sentence and are then no names.
+OPENING_WORDS = STOP_WORDS | set(
+    "about after all also although another any because before both but calculate can compute consider could determine did "
+    "do does during each either every explain few find first given had has have he her here his how however i if its let "
+    "many may might more most my no not now one only other our out over she should show since so solve some suppose than "
+    "their them then there these they those though three two under until up us we were what when where whether which while "
+    "who whom whose why will would write yes you your "
+    "aber als alle bei bis da dann dass du er es hat ihr ihre kann sein seine sind sie so um unter war warum was welche "
+    "wenn wer wie wir wo "
+    "cada comment combien comme cette ces elles ils je leur mais nous où ou pourquoi quand quel quelle quels quelles qui "
+    "sa ses si son sont tous tout très vous "
+    "cómo cuando cuándo cuántas cuánto cuántos cuál dónde ella ellas ellos entre esta este hay más mi muy pero porque qué "
+    "quién sobre son sus también todo todos".split()
+)
+OPENING = "|".join(sorted(w.capitalize() for w in OPENING_WORDS))
+NAME = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*"
+# A run of names; the first stands inside a sentence or is no common word.
+NAMES = (
+    r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{M}])"
+    rf"(?:(?<=[\p{{Ll}}\p{{N}}],?\s)|(?!(?:{OPENING})(?![\p{{L}}\p{{M}}]))){NAME}(?:\s+{NAME})*+"
+)
+NUMBER = r"\p{N}+(?:[.,]\p{N}+)*+"
+
 
 def marked_text(text: Column) -> Column:
-    """The text with ``=`` before each name and ``+`` before each unit that follows a number."""
-    text = F.translate(text, "=+#", "   ")
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N}],? )(?=\p{Lu}\p{Ll})", "=")
+    """The text with ``=`` around each run of names and ``+`` before each unit that follows a number."""
+    text = F.regexp_replace(F.translate(text, "=+#", "   "), NAMES, "=$0=")
     return F.regexp_replace(text, rf"(?<=\p{{N}} ?)(?=(?:{'|'.join(UNITS)})(?!\p{{L}}))", "+")
 
 
 def slot_words(text: Column) -> Column:
-    """The words and numbers of a marked text."""
-    return F.regexp_extract_all(marked_text(text), F.lit(r"[=+]?[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)*"), F.lit(0))
+    """The words, runs of names and numbers of a text, one for each template word."""
+    return F.regexp_extract_all(marked_text(text), F.lit(rf"=[^=]+=|\+?[\p{{L}}\p{{M}}]+|{NUMBER}"), F.lit(0))
 
 
 def template_words(text: Column) -> Column:
     """The same words with placeholders ``#p``, ``#u`` and ``#n`` for names, units and numbers."""
-    text = F.translate(text, "=+#", "   ")
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N}],? )\p{Lu}\p{Ll}[\p{L}\p{M}]*", " #p ")
+    text = F.regexp_replace(F.translate(text, "=+#", "   "), NAMES, " #p ")
     text = F.regexp_replace(text, rf"(\p{{N}} ?)(?:{'|'.join(UNITS)})(?!\p{{L}})", "$1 #u ")
-    text = F.regexp_replace(text, r"\p{N}+(?:[.,]\p{N}+)*", " #n ")
+    text = F.regexp_replace(text, NUMBER, " #n ")
     return F.regexp_extract_all(F.lower(text), F.lit(r"#?[\p{L}\p{M}]+"), F.lit(0))
 
 

@@ -1,6 +1,8 @@
 """Leaked benchmark questions, copied and with other values."""
 
-from lakesync.llm.decontaminate import leaked_questions
+from pyspark.sql import functions as F
+
+from lakesync.llm.decontaminate import leaked_questions, slot_words, template_words
 
 # Invented questions and documents.
 QUESTIONS = [
@@ -21,7 +23,26 @@ def test_copies_and_consistent_changes_are_found(spark):
     ]
     table = spark.createDataFrame([(*d, 0, 0) for d in docs], "doc_id long, text string, item_id int, hash int")
     questions = spark.createDataFrame(QUESTIONS, "item_id long, text string")
-    found = sorted((r.doc_id, r.item_id) for r in leaked_questions(table, questions).collect())
-    assert found == [(1, 1), (2, 1), (4, 2)]
+    found = {(r.doc_id, r.item_id) for r in leaked_questions(table, questions).collect()}
+    assert found == {(1, 1), (2, 1), (4, 2)}
     assert leaked_questions(table.limit(0), questions).isEmpty()
     assert leaked_questions(table, questions.limit(0)).isEmpty()
+
+
+def leaks(spark, docs, questions):
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    questions = spark.createDataFrame(questions, "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in leaked_questions(docs, questions).collect()}
+
+
+def test_names_that_begin_a_sentence(spark):
+    text = "{0} has 5 apples. {1} has 3 apples. {0} gives 2 apples to {1}. How many apples does {0} have now?"
+    docs = [(1, FILLER + text.format("Boris", "Carla")), (2, FILLER + text.format("Boris", "Carla").replace(". ", ".\n")), (3, FILLER)]
+    assert leaks(spark, docs, [(1, text.format("Tom", "Anna"))]) == {(1, 1), (2, 1)}
+
+
+def test_each_template_word_has_its_slot_word(spark, data_root):
+    texts = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text")
+    texts = texts.union(spark.createDataFrame([("In New York Anna's 5 km, 3.5kg of =Tea= The End\nBob 7 Miles",)], "text string"))
+    words, slots = template_words(F.col("text")), slot_words(F.col("text"))
+    assert texts.where(F.size(words) != F.size(slots)).isEmpty()
