@@ -2,17 +2,22 @@
 
 Texts become templates: numbers, names (runs of capitalised words, at the start
 of a sentence unless the first is a common word) and units of measure turn into
-typed placeholders, all else into lower-case words.  Windows of eight template words are hashed and joined with those of
-the benchmark.  A document holds a question when most of the question's
-windows occur in it and the slots agree: each value of the question always
-maps to one value of the document.
+typed placeholders, all else into lower-case words.  Windows of eight template
+words are hashed and joined with those of the benchmark.
+
+Hits of one question at one distance between document and question form a
+piece.  Words added or left out split a copy into several pieces, so those that
+lie within about a question's length are added up, longest first, as long as
+their slots agree: each value of the question always maps to one value of the
+document.  A document holds a question when the pieces of one place cover most
+of its windows.
 
 Everything runs in DataFrame functions.  Only windows with five or more plain
 words count, so that lists of numbers or names do not match each other.
 
-Edge cases: questions under eight words cannot match; a NULL text has no
-windows; rows repeating a ``doc_id`` are judged together; without documents
-or questions the result is empty.
+Edge cases: a NULL text or a question without such a window matches nothing; rows with a NULL or repeated id are
+searched like all others, and the result has one row per pair of ids; without
+documents or questions the result is empty.
 """
 
 from __future__ import annotations
@@ -76,6 +81,11 @@ def template_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"#?[\p{L}\p{M}]+"), F.lit(0))
 
 
+def row_key(id_column: str) -> Column:
+    """A key of the row's own, also where ids are NULL or repeated."""
+    return F.xxhash64(id_column, "text")
+
+
 def windows(table: DataFrame, key: str) -> DataFrame:
     """``key, at, hash`` of every template window."""
     words = table.select(key, F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
@@ -88,12 +98,82 @@ def windows(table: DataFrame, key: str) -> DataFrame:
 
 def question_windows(benchmark: DataFrame) -> DataFrame:
     """Distinct windows of each question with enough plain words, and how many it has."""
-    words = benchmark.select("item_id", template_words(F.col("text")).alias("words"))
-    rows = windows(benchmark, "item_id").join(words, "item_id").withColumn("window", F.slice("words", F.col("at") + 1, WINDOW))
+    words = benchmark.select("item_key", template_words(F.col("text")).alias("words"))
+    rows = windows(benchmark, "item_key").join(words, "item_key").withColumn("window", F.slice("words", F.col("at") + 1, WINDOW))
     plain = F.size(F.filter("window", lambda w: ~w.startswith("#"))) >= PLAIN_WORDS
-    rows = rows.where(plain).groupBy("item_id", "hash").agg(F.min("at").alias("item_at"))
-    totals = rows.groupBy("item_id").agg(F.count("hash").alias("item_windows"))
-    return rows.join(totals, "item_id")
+    rows = rows.where(plain).groupBy("item_key", "hash").agg(F.min("at").alias("item_at"))
+    totals = rows.groupBy("item_key").agg(F.count("hash").alias("item_windows"))
+    return rows.join(totals, "item_key")
+
+
+def question_places(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``doc_key, item_key, item_windows, pieces`` for each place that may hold a question."""
+    hits = windows(docs, "doc_key").join(asked, "hash")
+    pieces = hits.groupBy("doc_key", "item_key", "item_windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_set("item_at").alias("starts")
+    )
+    # Stretches overlap by half, so pieces up to half a stretch apart share one.
+    stretch = F.floor(F.col("shift") / (F.col("item_windows") + WINDOW))
+    places = pieces.withColumn("stretch", F.explode(F.array(stretch - 1, stretch))).groupBy(
+        "doc_key", "item_key", "item_windows", "stretch"
+    ).agg(F.collect_list(F.struct(F.size("starts").alias("length"), "shift", "starts")).alias("pieces"))
+    found = F.size(F.array_distinct(F.flatten("pieces.starts")))
+    return places.where(found >= COVERAGE * F.col("item_windows")).drop("stretch")
+
+
+def agreeing_pieces() -> Column:
+    """``starts, slots`` of the pieces of a place whose slots agree, longest piece first."""
+
+    def slots_of(piece: Column) -> Column:
+        held_at = F.array_distinct(F.flatten(F.transform(piece["starts"], lambda i: F.sequence(i, i + WINDOW - 1))))
+        slots = F.transform(held_at, lambda i: F.struct(
+            F.get("kinds", i).alias("kind"), F.get("asked", i).alias("asked"), F.get("held", i + piece["shift"]).alias("held")
+        ))
+        return F.array_distinct(F.filter(slots, lambda s: s["kind"].startswith("#")))
+
+    def add(so_far: Column, piece: Column) -> Column:
+        slots = F.array_union(so_far["slots"], piece["slots"])
+        values = F.array_distinct(F.transform(slots, lambda s: F.struct(s["kind"], s["asked"])))
+        both = F.struct(F.array_union(so_far["starts"], piece["starts"]).alias("starts"), slots.alias("slots"))
+        return F.when(F.size(slots) == F.size(values), both).otherwise(so_far)
+
+    pieces = F.transform(
+        F.sort_array("pieces", asc=False), lambda p: F.struct(p["starts"].alias("starts"), slots_of(p).alias("slots"))
+    )
+    none = F.from_json(
+        F.lit('{"starts": [], "slots": []}'), "starts array<int>, slots array<struct<kind: string, asked: string, held: string>>"
+    )
+    return F.aggregate(pieces, none, add)
+
+
+def leaks_by_row(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_key, item_key, coverage, slots`` for tables with these keys and a ``text``."""
+    spark = docs.sparkSession
+    asked = question_windows(benchmark)
+    # Stored, as both the texts to look at again and the result need them.
+    path = work_dir(spark, "question-places")
+    question_places(docs, asked).write.parquet(path)
+    places = spark.read.parquet(path)
+
+    questions = benchmark.select(
+        "item_key", slot_words(F.col("text")).alias("asked"), template_words(F.col("text")).alias("kinds")
+    )
+    held = docs.join(places.select("doc_key").distinct(), "doc_key", "left_semi").select(
+        "doc_key", slot_words(F.col("text")).alias("held")
+    )
+    close = (
+        places.join(questions, "item_key").join(held, "doc_key").withColumn("kept", agreeing_pieces())
+        .select(
+            "doc_key", "item_key", (F.size("kept.starts") / F.col("item_windows")).alias("coverage"),
+            F.size("kept.slots").alias("slots"),
+        ).where(F.col("coverage") >= COVERAGE)
+    )
+    return close
+
+
+def keyed_questions(benchmark: DataFrame) -> DataFrame:
+    """The distinct questions with their keys."""
+    return benchmark.select("item_id", "text", row_key("item_id").alias("item_key")).dropDuplicates(["item_key"])
 
 
 def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -101,35 +181,14 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``slots`` counts the question's distinct slot values found in it.
     """
-    benchmark = benchmark.select("item_id", "text").where("item_id is not null").dropDuplicates(["item_id"])
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
-    hits = windows(docs, "doc_id").join(question_windows(benchmark), "hash")
-    # One row per place where the question lies in the document.
-    places = hits.groupBy("doc_id", "item_id", "item_windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count_distinct("hash").alias("found"), F.min("item_at").alias("first"), F.max("item_at").alias("last")
-    )
-    places = places.withColumn("coverage", F.col("found") / F.col("item_windows")).where(F.col("coverage") >= COVERAGE)
-    # Stored, as both the texts to look at again and the result need them.
-    path = work_dir(docs.sparkSession, "question-places")
-    places.write.parquet(path)
-    places = docs.sparkSession.read.parquet(path)
-
-    asked = benchmark.select("item_id", slot_words(F.col("text")).alias("asked"), template_words(F.col("text")).alias("kinds"))
-    held = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", slot_words(F.col("text")).alias("held")
-    )
-    length = F.col("last") - F.col("first") + WINDOW
-    triples = F.arrays_zip(
-        F.slice("kinds", F.col("first") + 1, length).alias("kind"),
-        F.slice("asked", F.col("first") + 1, length).alias("asked"),
-        F.slice("held", F.greatest(F.col("first") + F.col("shift"), F.lit(0)) + 1, length).alias("held"),
+    benchmark = keyed_questions(benchmark)
+    docs = docs.select("doc_id", "text", row_key("doc_id").alias("doc_key"))
+    leaks = leaks_by_row(docs, benchmark).groupBy("doc_key", "item_key").agg(
+        F.max("coverage").alias("coverage"), F.max("slots").alias("slots")
     )
-    slots = F.array_distinct(F.filter(triples, lambda t: t["kind"].startswith("#")))
-    values = F.array_distinct(F.transform("slots", lambda t: F.struct(t["kind"], t["asked"])))
     return (
-        places.join(asked, "item_id").join(held, "doc_id").withColumn("slots", slots)
-        .where(F.size("slots") == F.size(values))
-        .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max(F.size("slots")).alias("slots"))
+        leaks.join(benchmark.select("item_key", "item_id"), "item_key").join(docs.select("doc_key", "doc_id"), "doc_key")
+        .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("slots").alias("slots"))
     )
 
 
