@@ -14,8 +14,10 @@ of its windows.
 
 Everything runs in DataFrame functions.  Only windows with five or more plain
 words count, so that lists of numbers or names do not match each other.
+Questions without such a window are found by their whole exact word sequence.
 
-Edge cases: a NULL text or a question without such a window matches nothing; rows with a NULL or repeated id are
+Edge cases: a NULL text or one without words matches nothing; a question of very
+few words is found wherever these stand; rows with a NULL or repeated id are
 searched like all others, and the result has one row per pair of ids; without
 documents or questions the result is empty.
 """
@@ -81,6 +83,11 @@ def template_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"#?[\p{L}\p{M}]+"), F.lit(0))
 
 
+def exact_words(text: Column) -> Column:
+    """The lower-case words and the numbers of a text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{M}}]+|{NUMBER}"), F.lit(0))
+
+
 def row_key(id_column: str) -> Column:
     """A key of the row's own, also where ids are NULL or repeated."""
     return F.xxhash64(id_column, "text")
@@ -146,6 +153,22 @@ def agreeing_pieces() -> Column:
     return F.aggregate(pieces, none, add)
 
 
+def whole_questions(docs: DataFrame, questions: DataFrame) -> DataFrame:
+    """``doc_key, item_key, coverage, slots`` where all words of a question stand in a document as they are."""
+    kinds = F.filter(F.arrays_zip(template_words(F.col("text")).alias("kind"), slot_words(F.col("text")).alias("asked")),
+                     lambda t: t["kind"].startswith("#"))
+    asked = questions.select(
+        "item_key", F.size(F.array_distinct(kinds)).alias("slots"), exact_words(F.col("text")).alias("words")
+    ).where(F.size("words") > 0).select("item_key", "slots", F.size("words").alias("length"), F.xxhash64("words").alias("hash"))
+    lengths = [r.length for r in asked.select("length").distinct().collect()]
+    words = docs.where(F.lit(bool(lengths))).select("doc_key", exact_words(F.col("text")).alias("words"))
+    hashes = F.flatten(F.transform(F.lit(lengths).cast("array<int>"), lambda n: F.when(F.size("words") >= n, F.transform(
+        F.sequence(F.lit(0), F.size("words") - n), lambda i: F.xxhash64(F.slice("words", i + 1, n))
+    )).otherwise(F.array().cast("array<bigint>"))))
+    found = words.select("doc_key", F.explode(hashes).alias("hash")).join(asked, "hash")
+    return found.select("doc_key", "item_key", F.lit(1.0).alias("coverage"), "slots")
+
+
 def leaks_by_row(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_key, item_key, coverage, slots`` for tables with these keys and a ``text``."""
     spark = docs.sparkSession
@@ -168,7 +191,8 @@ def leaks_by_row(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.size("kept.slots").alias("slots"),
         ).where(F.col("coverage") >= COVERAGE)
     )
-    return close
+    short = benchmark.join(asked.select("item_key").distinct(), "item_key", "left_anti")
+    return close.union(whole_questions(docs, short))
 
 
 def keyed_questions(benchmark: DataFrame) -> DataFrame:
@@ -192,6 +216,13 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def without_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds no question."""
+    keyed = docs.withColumn("doc_key", row_key("doc_id"))
+    leaks = leaks_by_row(keyed.select("doc_key", "text"), keyed_questions(benchmark))
+    return keyed.join(leaks.select("doc_key").distinct(), "doc_key", "left_anti").select(docs.columns)
+
+
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark questions found in the ``documents`` table."""
     return leaked_questions(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

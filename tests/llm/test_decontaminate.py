@@ -2,13 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from lakesync.llm.decontaminate import leaked_questions, slot_words, template_words
+from lakesync.llm.decontaminate import leaked_questions, slot_words, template_words, without_questions
 
 # Invented questions and documents.
 QUESTIONS = [
     (1, "A train leaves the old station with Anna and travels 60 km before it stops, then another 60 km to reach Anna again."),
     (2, "How many blue marbles are left in the wooden box after the game ends?"),
-    (3, "Too short to match."), (4, None),
+    (3, "Too short for windows."), (4, None),
 ]
 FILLER = "Nothing in this long opening sentence has to do with any question. "
 
@@ -19,12 +19,12 @@ def test_copies_and_consistent_changes_are_found(spark):
         (2, FILLER + "A train leaves the old station with Boris and travels 75 miles before it stops, then another 75 miles to reach Boris again."),
         (3, "A train leaves the old station with Boris and travels 75 km before it stops, then another 80 km to reach Carla again."),
         (4, "HOW MANY blue marbles are left in the wooden box after the game ends"), (4, None),
-        (5, FILLER * 3), (6, ""), (None, QUESTIONS[1][1]), (7, "Too short to match."),
+        (5, FILLER * 3), (6, ""), (None, QUESTIONS[1][1]), (7, "Too short for windows."),
     ]
     table = spark.createDataFrame([(*d, 0, 0) for d in docs], "doc_id long, text string, item_id int, hash int")
     questions = spark.createDataFrame(QUESTIONS, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in leaked_questions(table, questions).collect()}
-    assert found == {(1, 1), (2, 1), (4, 2), (None, 2)}
+    assert found == {(1, 1), (2, 1), (4, 2), (None, 2), (7, 3)}
     assert leaked_questions(table.limit(0), questions).isEmpty()
     assert leaked_questions(table, questions.limit(0)).isEmpty()
 
@@ -52,6 +52,17 @@ def test_names_that_begin_a_sentence(spark):
     assert leaks(spark, docs, [(1, text.format("Tom", "Anna"))]) == {(1, 1), (2, 1)}
 
 
+def test_questions_without_windows_and_rows_without_own_ids(spark):
+    questions = [(1, "Who wrote the novel Moby Dick?"), (1, "What is 12 km plus 15 km minus 3 km?"), (None, QUESTIONS[1][1])]
+    docs = [
+        (1, FILLER + "who wrote the novel Moby Dick"), (2, f"{FILLER}{questions[1][1]} {FILLER}"), (3, "What is 12 km plus 16 km minus 3 km?"),
+        (None, questions[0][1]), (None, FILLER), (4, QUESTIONS[1][1]), (5, FILLER), (5, questions[0][1]),
+    ]
+    assert leaks(spark, docs, questions) == {(1, 1), (2, 1), (None, 1), (4, None), (5, 1)}
+    docs, questions = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(questions, "item_id long, text string")
+    assert sorted((r.doc_id for r in without_questions(docs, questions).collect()), key=str) == [3, 5, None]
+
+
 def test_each_template_word_has_its_slot_word(spark, data_root):
     texts = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text")
     texts = texts.union(spark.createDataFrame([("In New York Anna's 5 km, 3.5kg of =Tea= The End\nBob 7 Miles",)], "text string"))
