@@ -36,22 +36,39 @@ BLOCKS = set(
     "section summary details table tbody td tfoot th thead tr ul".split()
 ) | CHROME | SECTIONS
 VOID = {"hr"}
+# Parts of class names: what is no main text, also where it holds an article; what may stand around one; and
+# what turns a name into one for the page's layout, such as has-sidebar.
+ASIDE_NAMES = re.compile(r"ads?|advert\w*|comments?|disqus|related|sponsor\w*")
 CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav\w*|"
-    r"newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I
+    r"banner|breadcrumbs?|consent|cookies?|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|share|sidebar|social|"
+    r"subscribe|widget"
 )
+LAYOUT_NAMES = {"has", "no", "not", "with", "without", "wrap", "wrapper", "layout"}
+FIRM_CHROME = {"nav", "footer", "aside", "form"}
 SHORT, LONG = 70, 200
 LINKS = 0.2
 FEW_STOPS, MANY_STOPS = 0.15, 0.3
 
 
+def chrome_of(tag: str, names: str) -> int:
+    """0 for a part of the text, 1 for page furniture, 2 if that holds for articles inside, too."""
+    if tag in FIRM_CHROME:
+        return 2
+    found = int(tag in CHROME)
+    for name in names.lower().split():
+        parts = re.split("[_-]+", name)
+        if not LAYOUT_NAMES.intersection(parts):
+            found = max(found, *(2 * bool(ASIDE_NAMES.fullmatch(p)) or bool(CHROME_NAMES.fullmatch(p)) for p in parts))
+    return found
+
+
 class Blocks(HTMLParser):
-    """Collects ``[text, link characters, chrome, section]`` per block."""
+    """Collects ``(text, link characters, chrome, section)`` per block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, bool, int]] = []
-        self.open: list[tuple[str, bool, int]] = []
+        self.open: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.unread = self.link = None
         self.linked = self.sections = 0
@@ -59,8 +76,8 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, chrome, section = self.open[-1] if self.open else ("", False, 0)
-            self.found.append((text, self.linked, chrome, section))
+            _, chrome, section = self.open[-1] if self.open else ("", 0, 0)
+            self.found.append((text, self.linked, chrome > 0, section))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -79,12 +96,13 @@ class Blocks(HTMLParser):
                 self.leave("p")
             if tag in VOID:
                 return
-            _, chrome, section = self.open[-1] if self.open else ("", False, 0)
+            _, chrome, section = self.open[-1] if self.open else ("", 0, 0)
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            chrome = chrome or (tag in CHROME and not (tag == "header" and section)) or bool(
-                tag not in SECTIONS and tag != "body" and CHROME_NAMES.search(named)
-            )
-            if tag in SECTIONS:
+            if tag not in SECTIONS and tag != "body":
+                chrome = max(chrome, chrome_of("" if tag == "header" and section else tag, named))
+            elif tag in SECTIONS:
+                # An article starts afresh, whatever the page calls the elements around it.
+                chrome = chrome if chrome == 2 else 0
                 self.sections += 1
                 section = self.sections
             self.open.append((tag, chrome, section))

@@ -27,3 +27,12 @@ def test_articles_are_extracted_whole(spark, data_root):
         blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", b)).split()) for b in re.split(r"</?(?:p|h1)>", article))
         assert row.text == "\n".join(filter(None, blocks))
         assert row.n_chars == len(row.text)
+
+
+def test_names_for_the_layout_do_not_hide_the_article():
+    for names in ("content has-sidebar", "no-ads", "site-header", "widget"):
+        assert main_text(f"<div class='{names}'><article><p>{LONG}</p></article></div>") == LONG.strip()
+    assert main_text(f"<div class='content has-sidebar no-ads'><p>{LONG}</p></div>") == LONG.strip()
+    for start in ("<nav>", "<aside>", "<form>", "<footer>", "<div class=comments>", "<div class='related-posts'>"):
+        assert main_text(f"{start}<article><p>{LONG}</p></article>") == ""
+    assert main_text(f"<div class='cookie-notice'><p>{LONG}</p></div>") == ""
