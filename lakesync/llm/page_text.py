@@ -36,6 +36,7 @@ BLOCKS = set(
     "section summary details table tbody td tfoot th thead tr ul".split()
 ) | CHROME | SECTIONS
 VOID = {"hr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Parts of class names: what is no main text, also where it holds an article; what may stand around one; and
 # what turns a name into one for the page's layout, such as has-sidebar.
 ASIDE_NAMES = re.compile(r"ads?|advert\w*|comments?|disqus|related|sponsor\w*")
@@ -63,11 +64,11 @@ def chrome_of(tag: str, names: str) -> int:
 
 
 class Blocks(HTMLParser):
-    """Collects ``(text, link characters, chrome, section)`` per block."""
+    """Collects ``(text, link characters, chrome, section, heading)`` per block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, bool, int]] = []
+        self.found: list[tuple[str, int, bool, int, bool]] = []
         self.open: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.unread = self.link = None
@@ -76,8 +77,8 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, chrome, section = self.open[-1] if self.open else ("", 0, 0)
-            self.found.append((text, self.linked, chrome > 0, section))
+            tag, chrome, section = self.open[-1] if self.open else ("", 0, 0)
+            self.found.append((text, self.linked, chrome > 0, section, tag in HEADINGS))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -138,9 +139,10 @@ class Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def first_label(text: str, linked: int, chrome: bool, section: int) -> bool | None:
+def first_label(text: str, linked: int, chrome: bool, section: int, heading: bool) -> bool | None:
     """Good (True), bad (False) or undecided (None) from the block alone."""
-    if chrome or linked > LINKS * len(text) and not section:
+    # The title of an article is often a link to it.
+    if chrome or linked > LINKS * len(text) and not (section and heading):
         return False
     if len(text) < SHORT:
         return None
@@ -148,6 +150,7 @@ def first_label(text: str, linked: int, chrome: bool, section: int) -> bool | No
     density = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
     if density >= MANY_STOPS or density >= FEW_STOPS and len(text) > LONG:
         return True
+    # Short paragraphs and tables of an article may have few stop words: their neighbours decide.
     return None if section or density >= FEW_STOPS else False
 
 

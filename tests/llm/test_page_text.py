@@ -36,3 +36,13 @@ def test_names_for_the_layout_do_not_hide_the_article():
     for start in ("<nav>", "<aside>", "<form>", "<footer>", "<div class=comments>", "<div class='related-posts'>"):
         assert main_text(f"{start}<article><p>{LONG}</p></article>") == ""
     assert main_text(f"<div class='cookie-notice'><p>{LONG}</p></div>") == ""
+
+
+def test_link_lists_without_a_class():
+    links = "<p>More</p><ul>" + "<li><a href=x>Another page of this site</a></li>" * 5 + "</ul><p>Yet more</p>"
+    title = "<h1><a href=x>A town by the sea</a></h1>"
+    want = f"A town by the sea\n{LONG.strip()}"
+    for tag in ("main", "article", "div"):
+        kept = want if tag != "div" else LONG.strip()
+        assert main_text(f"<{tag}>{title}<p>{LONG}</p><p></p>{links}</{tag}>") == f"{kept}\nMore"
+    assert main_text(f"<main>{links}</main>") == ""
