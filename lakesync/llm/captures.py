@@ -11,12 +11,17 @@ the ranges together list all captures in global order.  Index entries are
 small and ranges split also within one URL, so no range depends on how often a
 URL was captured.
 
-Edge cases: a NULL payload is empty; a NULL URL stays NULL and comes first;
+Sizes and digests of stored payloads are those of the bytes in the archive; only
+revisit records, which store none, give those of the payload they refer to.
+
+Edge cases: a NULL payload is empty; a NULL URL stays NULL and comes first; so
+does a NULL id, whose record gets a random one in the archive;
 line breaks in URLs are percent-encoded; an empty table gives no records.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -53,7 +58,9 @@ def write_archives(captures: DataFrame, folder: str) -> None:
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:capture:"), F.col("record_id"), F.lit(">"))),
+        line("WARC-Record-ID", F.coalesce(
+            F.concat(F.lit("<urn:capture:"), F.col("record_id"), F.lit(">")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
+        )),
         line("WARC-Target-URI", F.col("url")), line("WARC-Date", F.col("at")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         line("WARC-Payload-Length", F.col("size")),
@@ -93,8 +100,14 @@ def read_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         at = stop + 4
 
 
-def number_in(value: str | None) -> int | None:
-    return int(re.search(r"-?\d+", value).group()) if value else None
+def capture_id(value: str | None) -> int | None:
+    """The number in the id of a capture's record; other records have none."""
+    found = re.fullmatch(r"<urn:capture:(-?\d+)>", value or "")
+    return int(found[1]) if found else None
+
+
+def nulls_first(value: int | None) -> tuple[bool, int]:
+    return value is not None, value or 0
 
 
 def index_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,14 +115,16 @@ def index_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             run = []
-            for at, headers, _ in read_records(bytes(content)):
+            for at, headers, payload in read_records(bytes(content)):
                 url = headers.get("WARC-Target-URI")
+                digest, size = hashlib.sha1(payload).hexdigest(), len(payload)
+                if headers["WARC-Type"] == "revisit":
+                    digest, size = headers["WARC-Payload-Digest"].removeprefix("sha1:"), int(headers["WARC-Payload-Length"])
                 run.append((
-                    url_key(url), headers.get("WARC-Date", ""), number_in(headers["WARC-Record-ID"]), url, headers["WARC-Type"],
-                    headers["WARC-Payload-Digest"].removeprefix("sha1:"), int(headers["WARC-Payload-Length"]),
-                    number_in(headers.get("WARC-Refers-To")), path, at,
+                    url_key(url), headers.get("WARC-Date", ""), capture_id(headers.get("WARC-Record-ID")), url, headers["WARC-Type"],
+                    digest, size, capture_id(headers.get("WARC-Refers-To")), path, at,
                 ))
-            run.sort(key=lambda r: (*r[:3], r[-1]))
+            run.sort(key=lambda r: (*r[:2], nulls_first(r[2]), r[-1]))
             yield pd.DataFrame(run, columns=[c.split()[0] for c in INDEX.split(", ")], dtype=object)
 
 
@@ -143,7 +158,10 @@ def merge_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if not parts:
         return
     rows = pd.concat(parts, ignore_index=True)
-    keys = list(zip(rows["url_key"], rows["captured_at"], rows["record_id"], rows["archive"], rows["position"], range(len(rows))))
+    # Ids come as text, as a column of numbers with NULLs would turn into floats.
+    rows = rows.astype(object).where(rows.notna(), None)
+    ids = [nulls_first(None if i is None else int(i)) for i in rows["record_id"]]
+    keys = list(zip(rows["url_key"], rows["captured_at"], ids, rows["archive"], rows["position"], range(len(rows))))
     runs: dict[str, list[tuple]] = {}
     for key in keys:
         runs.setdefault(key[3], []).append(key)
@@ -156,4 +174,7 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
     """All captures of the archives below ``folder``, ordered by URL key and time."""
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     runs = files.mapInPandas(index_archives, INDEX)
-    return runs.repartitionByRange("url_key", "captured_at", "record_id").mapInPandas(merge_range, INDEX)
+    dealt = runs.repartitionByRange("url_key", "captured_at", "record_id")
+    texts = dealt.withColumns({c: F.col(c).cast("string") for c in ("record_id", "refers_to")})
+    merged = texts.mapInPandas(merge_range, texts.schema)
+    return merged.withColumns({c: F.col(c).cast("long") for c in ("record_id", "refers_to")})

@@ -1,6 +1,7 @@
 """Archives written and read back; merging against sorting."""
 
 import datetime as dt
+import hashlib
 import random
 
 from lakesync.llm.captures import capture_history, merge_runs, read_records, write_archives
@@ -30,3 +31,19 @@ def test_round_trip_and_order(spark, tmp_path):
     }
     write_archives(table.limit(0), str(tmp_path / "none"))
     assert capture_history(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_captures_without_id_and_damaged_payloads(spark, tmp_path):
+    day, big = dt.datetime(2025, 1, 1), 2**60 + 1
+    rows = [(i, "http://a.org/", day, text) for i, text in ((None, "first"), (None, "other"), (5, "third"), (big, "x" * 2000), (7, "x" * 2000))]
+    table = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, payload string")
+    write_archives(table.coalesce(1), str(tmp_path / "archives"))
+    found = capture_history(spark, str(tmp_path / "archives")).collect()
+    assert [r.record_id for r in found] == [None, None, 5, 7, big]
+    assert [r.refers_to for r in found] == [None, None, None, big, None]
+    # Damaged on purpose: one stored payload differs from its headers.
+    (tmp_path / "damaged").mkdir()
+    for file in (tmp_path / "archives").glob("part-*"):
+        (tmp_path / "damaged" / file.name).write_bytes(file.read_bytes().replace(b"third", b"thyrd"))
+    digests = {r.record_id: r.payload_digest for r in capture_history(spark, str(tmp_path / "damaged")).collect()}
+    assert digests[5] == hashlib.sha1(b"thyrd").hexdigest() and digests[7] == digests[big] == hashlib.sha1(b"x" * 2000).hexdigest()
