@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -35,3 +37,10 @@ def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: st
 def ascii_words(text: str | None) -> list[bytes]:
     """White-space separated words with A-Z in lower case (NULL: none)."""
     return (text or "").encode("utf-8", "replace").lower().split()
+
+
+def lower_ascii(text: Column) -> Column:
+    """A column with A-Z in lower case and all else as it is."""
+    # Plain lower-casing is faster, but also changes other letters.
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
