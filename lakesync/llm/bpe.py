@@ -19,6 +19,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -31,7 +32,12 @@ from lakesync.llm.rows import map_rows
 from lakesync.sources.tables import read_table
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-REMEMBERED_WORDS = 200_000
+SPACES = regex.compile(r"\s+")
+# Python's own splitting takes these for white space, too.
+SEPARATORS = regex.compile("[\x1c-\x1f]")
+# Room for an id, and the mark of a symbol merged into the one before it or past the end.
+ID_BITS, GONE = 24, -1
+REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
 
 
@@ -42,6 +48,10 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Codec:
     """Encoder and decoder over one vocabulary (the JSON text of its file)."""
 
@@ -52,62 +62,77 @@ class Codec:
         self.end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.strings = {i: s for s, i in (self.ids | self.special).items()}
-        self.ranks = {tuple(m): r for r, m in enumerate(model["merges"])}
-        self.symbols = byte_symbols()
+        self.first = [self.ids.get(c) for c in byte_symbols()]
+        self.last = [self.ids.get(c + self.end) for c in byte_symbols()]
+        # By two neighbouring ids: the rank of their merge, then the id they become.
+        self.merges = {
+            self.ids[a] << ID_BITS | self.ids[b]: rank << ID_BITS | self.ids[a + b] for rank, (a, b) in enumerate(model["merges"])
+        }
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a text, 32 bits each, little-endian."""
+        ids = []
         for piece in self.split.split(text or "") if self.split else [text or ""]:
             if piece in self.special:
-                ids.append(self.special[piece])
+                ids.append(packed([self.special[piece]]))
                 continue
             # A capital sigma has one lower-case form here, also at a word's end.
             piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-            for match in WORDS.finditer(piece):
-                word = match.group()
-                found = self.known.get(word)
-                if found is None:
-                    found = self.merge(word)
-                    if len(word) <= REMEMBERED_LENGTH:
-                        if len(self.known) >= REMEMBERED_WORDS:
-                            self.known.clear()
-                        self.known[word] = found
-                ids.extend(found)
-        return ids
+            # No word spans white space, so what stands between is looked up as a whole.
+            parts = SPACES.split(piece) if SEPARATORS.search(piece) else piece.split()
+            for part in set(parts).difference(self.known):
+                self.known[part] = b"".join(map(self.word, WORDS.findall(part)))
+            ids.extend(map(self.known.__getitem__, parts))
+            self.forget()
+        return b"".join(ids)
+
+    def forget(self) -> None:
+        """Keep what is remembered within its bounds, newest first."""
+        if len(self.known) > REMEMBERED_WORDS:
+            newest = list(self.known)[-REMEMBERED_WORDS // 2:]
+            self.known = {word: self.known[word] for word in newest if len(word) <= REMEMBERED_LENGTH}
+
+    def word(self, word: str) -> bytes:
+        """Ids of one word, remembered if it is short."""
+        found = self.known.get(word)
+        if found is None:
+            found = packed(self.merge(word))
+            if len(word) <= REMEMBERED_LENGTH:
+                self.known[word] = found
+        return found
 
     def merge(self, word: str) -> list[int]:
-        """Ids of one word."""
-        text: list[str | None] = [self.symbols[b] for b in word.encode("utf-8", "replace")]
-        text[-1] += self.end
-        size = len(text)
+        """Ids of one word, merging its bytes."""
+        *head, tail = word.encode("utf-8", "replace")
+        ids = [*(self.first[b] for b in head), self.last[tail], GONE]
+        size, merge_of = len(ids), self.merges.get
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        queue: list[tuple[int, int, str, str]] = []
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] < size:
-                pair = (text[left], text[after[left]])
-                if pair in self.ranks:
-                    heapq.heappush(queue, (self.ranks[pair], left, *pair))
-
-        for i in range(size - 1):
-            offer(i)
+        # The number of a merge and its place are one number, so the queue yields low ranks first, then left places.
+        queue = []
+        for left in range(size - 1):
+            merge = merge_of(ids[left] << ID_BITS | ids[left + 1])
+            if merge is not None:
+                queue.append(merge * size + left)
+        heapq.heapify(queue)
         while queue:
-            _, left, a, b = heapq.heappop(queue)
+            merge, left = divmod(heapq.heappop(queue), size)
             right = after[left]
-            if text[left] != a or right >= size or text[right] != b:
-                continue
-            text[left], text[right] = a + b, None
-            after[left] = after[right]
-            if after[left] < size:
-                before[after[left]] = left
-            offer(before[left])
-            offer(left)
-        return [self.ids[s] for s in text if s is not None and s in self.ids]
-
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(self.strings[i] for i in ids if i in self.strings)
+            if merge_of(ids[left] << ID_BITS | ids[right]) != merge:
+                continue  # one of the symbols has changed since
+            ids[left], ids[right] = merge & (1 << ID_BITS) - 1, GONE
+            after[left] = right = after[right]
+            before[right] = left
+            for left in (before[left], left):
+                if left >= 0:
+                    merge = merge_of(ids[left] << ID_BITS | ids[after[left]])
+                    if merge is not None:
+                        heapq.heappush(queue, merge * size + left)
+        return [i for i in ids if i != GONE]
+
+    def decode(self, ids: bytes) -> str:
+        return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -128,7 +153,7 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     def code(doc_id, text):
         codec = worker_codec(shared.value)
         ids = codec.encode(text)
-        yield doc_id, np.array(ids, dtype="<u4").tobytes(), codec.decode(ids)
+        yield doc_id, ids, codec.decode(ids)
 
     return map_rows(docs.select("doc_id", "text"), code, "doc_id long, ids binary, decoded string")
 

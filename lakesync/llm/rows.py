@@ -10,24 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+RELEASE_BYTES = 4_000_000
+ROW_BYTES = 200
+
 
 def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``function(*row)`` for every row; each tuple it yields becomes an output row.
 
-    Output leaves the worker in slices of 20,000 rows, so a long text that
-    yields many rows never has to fit into one batch.
+    Output leaves the worker every few MB, so neither long values nor many
+    rows from one text add up in memory.
     """
     names = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
+        size = 0
         for batch in batches:
             for row in zip(*(batch[c] for c in batch.columns)):
                 for out in function(*row):
                     held.append(out)
-                    if len(held) == 20_000:
+                    size += ROW_BYTES + sum(len(v) for v in out if isinstance(v, (str, bytes)))
+                    if size >= RELEASE_BYTES:
                         yield pd.DataFrame(held, columns=names, dtype=object)
-                        held = []
+                        held, size = [], 0
         if held:
             yield pd.DataFrame(held, columns=names, dtype=object)
 

@@ -6,17 +6,27 @@ is found by binary search.  A fingerprint is the 64 smallest distinct hashes
 of a text's 24-character spans; the likeness of two fingerprints estimates the
 share of spans their texts have in common.
 
+``compare_in_order`` brings each document together with the next one by id in
+a single shuffle: ids are cut into ranges, and the first document of a range
+also goes to the end of the range before it.
+
 Edge cases: NULL counts as empty text, whose fingerprint is empty and like
-other empty ones only; a text shorter than a span is one span.
+other empty ones only; a text shorter than a span is one span.  NULL
+ids come last, and rows sharing an id follow each other.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesync.llm.rows import map_rows
+
 PRIME = (1 << 31) - 1
 BASES = (911_382_323, 972_663_749)
 SPAN = 24
@@ -24,12 +34,20 @@ KEPT = 64
 DIGITS = 16
 
 
-def powers(base: int, count: int) -> np.ndarray:
-    """``base**i`` modulo the prime, by doubling."""
-    out = np.ones(1, dtype=np.uint64)
-    while len(out) < count:
-        out = np.concatenate([out, out * np.uint64(pow(base, len(out), PRIME)) % np.uint64(PRIME)])
-    return out[:count]
+class Powers:
+    """``base**i`` modulo the prime, kept for as many ``i`` as were asked for."""
+
+    def __init__(self, base: int):
+        self.base, self.known = base, np.ones(1, dtype=np.uint64)
+
+    def first(self, count: int) -> np.ndarray:
+        while len(self.known) < count:
+            factor = np.uint64(pow(self.base, len(self.known), PRIME))
+            self.known = np.concatenate([self.known, self.known * factor % np.uint64(PRIME)])
+        return self.known[:count]
+
+
+POWERS = [(Powers(base), Powers(pow(base, -1, PRIME))) for base in BASES]
 
 
 class PrefixHashes:
@@ -39,15 +57,16 @@ class PrefixHashes:
         codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64) + np.uint64(1)
         self.size = len(codes)
         self.sums, self.shifts = [], []
-        for base in BASES:
-            terms = codes * powers(base, self.size) % np.uint64(PRIME)
+        for rising, falling in POWERS:
+            terms = codes * rising.first(self.size) % np.uint64(PRIME)
             self.sums.append(np.concatenate([[np.uint64(0)], np.cumsum(terms) % np.uint64(PRIME)]))
-            self.shifts.append(powers(pow(base, -1, PRIME), self.size + 1))
+            self.shifts.append(falling.first(self.size + 1))
 
     def spans(self, starts, length: int):
-        """Hashes of the spans of ``length`` at ``starts`` (one number or an array)."""
+        """Hashes of the spans of ``length`` at ``starts`` (one number or a slice)."""
+        ends = slice(starts.start + length, starts.stop + length) if isinstance(starts, slice) else starts + length
         parts = [
-            (s[starts + length] + np.uint64(PRIME) - s[starts]) % np.uint64(PRIME) * shift[starts] % np.uint64(PRIME)
+            (s[ends] + np.uint64(PRIME) - s[starts]) % np.uint64(PRIME) * shift[starts] % np.uint64(PRIME)
             for s, shift in zip(self.sums, self.shifts)
         ]
         return parts[0] << np.uint64(31) | parts[1]
@@ -64,15 +83,28 @@ class PrefixHashes:
         return low
 
 
+    def fingerprint(self) -> str:
+        if not self.size:
+            return ""
+        length = min(SPAN, self.size)
+        # Spread the values evenly before the smallest are taken.
+        spans = self.spans(slice(0, self.size - length + 1), length) * np.uint64(0x9E3779B97F4A7C15)
+        return "".join(f"{h:0{DIGITS}x}" for h in smallest_distinct(spans, KEPT).tolist())
+
+
+def smallest_distinct(values: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` smallest values, each once, without sorting all of them."""
+    taken = 4 * count
+    while taken < len(values):
+        found = np.unique(np.partition(values, taken)[:taken])
+        if len(found) >= count:
+            return found[:count]
+        taken *= 4
+    return np.unique(values)[:count]
+
+
 def fingerprint(text: str | None) -> str:
-    hashes = PrefixHashes(text)
-    if not hashes.size:
-        return ""
-    length = min(SPAN, hashes.size)
-    spans = hashes.spans(np.arange(hashes.size - length + 1), length)
-    # Spread the values evenly before the smallest are taken.
-    spans = np.unique(spans * np.uint64(0x9E3779B97F4A7C15))[:KEPT]
-    return "".join(f"{int(h):0{DIGITS}x}" for h in spans)
+    return PrefixHashes(text).fingerprint()
 
 
 def likeness(a: str, b: str) -> float:
@@ -100,3 +132,42 @@ def likeness_of(a: Column, b: Column) -> Column:
         return pd.Series([likeness(x or "", y or "") for x, y in zip(one, two)], dtype="float64")
 
     return alike(a, b)
+
+
+def compare_in_order(docs: DataFrame, compare: Callable[..., tuple], schema: str) -> DataFrame:
+    """``compare(doc_id, text, next_text)`` for every row, by falling id; the first row follows the last.
+
+    ``doc_id`` is passed as text, and a NULL text as an empty one.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The row number deals out rows that share an id.
+    rows = docs.select(
+        F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"),
+    )
+    order = ["no_id", F.desc("id"), F.desc("row")]
+    ranges = rows.select("no_id", "id", "row").repartitionByRange(parts, *order).groupBy(F.spark_partition_id()).agg(
+        F.min(F.struct("no_id", (-F.col("id")).alias("id"), (-F.col("row")).alias("row"))).alias("first")
+    )
+    # One row per range, all of them sorted the way the rows will be.
+    firsts = sorted(tuple(r["first"]) for r in ranges.collect())
+
+    @F.pandas_udf("array<int>")
+    def ranges_of(no_id: pd.Series, ids: pd.Series, numbers: pd.Series) -> pd.Series:
+        out = []
+        for key in zip(no_id, -ids, -numbers):
+            at = bisect_right(firsts, key) - 1
+            out.append([at, (at - 1) % len(firsts)] if firsts[at] == key else [at])
+        return pd.Series(out)
+
+    placed = rows.select("*", F.posexplode(ranges_of("no_id", "id", "row")).alias("borrowed", "part"))
+    placed = placed.repartitionByRange(parts, "part").sortWithinPartitions("part", "borrowed", *order)
+
+    held: list[tuple] = []
+
+    def pair(part, borrowed, no_id, doc_id, text):
+        if held and held[0][0] == part:
+            yield compare(*held[0][1:], text)
+        held[:] = [] if borrowed else [(part, None if no_id else str(doc_id), text)]
+
+    return map_rows(placed.select("part", "borrowed", "no_id", "id", "text"), pair, schema)
