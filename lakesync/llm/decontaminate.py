@@ -9,15 +9,17 @@ Hits of one question at one distance between document and question form a
 piece.  Words added or left out split a copy into several pieces, so those that
 lie within about a question's length are added up, longest first, as long as
 their slots agree: each value of the question always maps to one value of the
-document.  A document holds a question when the pieces of one place cover most
+document, and no two values to the same one.  A document holds a question when the pieces of one place cover most
 of its windows.
 
 Everything runs in DataFrame functions.  Only windows with five or more plain
 words count, so that lists of numbers or names do not match each other.
-Questions without such a window are found by their whole exact word sequence.
+Questions without such a window are found by their whole exact word sequence,
+standing as sentences of its own.
 
-Edge cases: a NULL text or one without words matches nothing; a question of very
-few words is found wherever these stand; rows with a NULL or repeated id are
+Edge cases: a NULL text or one without words matches nothing; a question without
+such a window is found only where its words begin and end with a sentence or a
+line; rows with a NULL or repeated id are
 searched like all others, and the result has one row per pair of ids; without
 documents or questions the result is empty.
 """
@@ -88,6 +90,14 @@ def exact_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{M}}]+|{NUMBER}"), F.lit(0))
 
 
+def sentence_words(text: Column) -> Column:
+    """The same words, those that begin a sentence or line marked ``^`` in front and those that end one ``=`` behind."""
+    other, end = r"[^\p{L}\p{M}\p{N}]", r"[!?:;\n]|\.(?!\p{N})"
+    text = F.regexp_replace(F.translate(F.lower(text), "^=", "  "), rf"(?:\A|{end}){other}*(?:\p{{N}}+[.)]\s+)?(?=[\p{{L}}\p{{N}}])", "$0^")
+    text = F.regexp_replace(text, rf"(?<=[\p{{L}}\p{{M}}\p{{N}}])(?=[^\p{{L}}\p{{M}}\p{{N}}^.!?:;\n]*(?:{end}|\z))", "=")
+    return F.regexp_extract_all(text, F.lit(rf"\^?(?:[\p{{L}}\p{{M}}]+|{NUMBER})=?"), F.lit(0))
+
+
 def row_key(id_column: str) -> Column:
     """A key of the row's own, also where ids are NULL or repeated."""
     return F.xxhash64(id_column, "text")
@@ -140,9 +150,10 @@ def agreeing_pieces() -> Column:
 
     def add(so_far: Column, piece: Column) -> Column:
         slots = F.array_union(so_far["slots"], piece["slots"])
-        values = F.array_distinct(F.transform(slots, lambda s: F.struct(s["kind"], s["asked"])))
+        asked, held = (F.array_distinct(F.transform(slots, lambda s: F.struct(s["kind"], s[side]))) for side in ("asked", "held"))
         both = F.struct(F.array_union(so_far["starts"], piece["starts"]).alias("starts"), slots.alias("slots"))
-        return F.when(F.size(slots) == F.size(values), both).otherwise(so_far)
+        agree = (F.size(slots) == F.size(asked)) & (F.size(slots) == F.size(held))
+        return F.when(agree, both).otherwise(so_far)
 
     pieces = F.transform(
         F.sort_array("pieces", asc=False), lambda p: F.struct(p["starts"].alias("starts"), slots_of(p).alias("slots"))
@@ -161,11 +172,14 @@ def whole_questions(docs: DataFrame, questions: DataFrame) -> DataFrame:
         "item_key", F.size(F.array_distinct(kinds)).alias("slots"), exact_words(F.col("text")).alias("words")
     ).where(F.size("words") > 0).select("item_key", "slots", F.size("words").alias("length"), F.xxhash64("words").alias("hash"))
     lengths = [r.length for r in asked.select("length").distinct().collect()]
-    words = docs.where(F.lit(bool(lengths))).select("doc_key", exact_words(F.col("text")).alias("words"))
-    hashes = F.flatten(F.transform(F.lit(lengths).cast("array<int>"), lambda n: F.when(F.size("words") >= n, F.transform(
-        F.sequence(F.lit(0), F.size("words") - n), lambda i: F.xxhash64(F.slice("words", i + 1, n))
-    )).otherwise(F.array().cast("array<bigint>"))))
-    found = words.select("doc_key", F.explode(hashes).alias("hash")).join(asked, "hash")
+    words = docs.where(F.lit(bool(lengths))).select("doc_key", sentence_words(F.col("text")).alias("marked"))
+    words = words.withColumn("words", F.transform("marked", lambda w: F.translate(w, "^=", "")))
+    starts = F.filter(F.sequence(F.lit(1), F.size("marked")), lambda i: F.get("marked", i - 1).startswith("^"))
+    hashes = F.flatten(F.transform(F.lit(lengths).cast("array<int>"), lambda n: F.transform(
+        F.filter(starts, lambda i: F.coalesce(F.get("marked", i + n - 2).endswith("="), F.lit(False))),
+        lambda i: F.xxhash64(F.slice("words", i, n)),
+    )))
+    found = words.where(F.size("marked") > 0).select("doc_key", F.explode(hashes).alias("hash")).join(asked, "hash")
     return found.select("doc_key", "item_key", F.lit(1.0).alias("coverage"), "slots")
 
 
@@ -218,9 +232,10 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no question."""
-    keyed = docs.withColumn("doc_key", row_key("doc_id"))
-    leaks = leaks_by_row(keyed.select("doc_key", "text"), keyed_questions(benchmark))
-    return keyed.join(leaks.select("doc_key").distinct(), "doc_key", "left_anti").select(docs.columns)
+    # Held in one column, so that no name of the documents' own can clash.
+    whole = docs.select(row_key("doc_id").alias("doc_key"), F.struct("*").alias("document"))
+    leaks = leaks_by_row(docs.select(row_key("doc_id").alias("doc_key"), "text"), keyed_questions(benchmark))
+    return whole.join(leaks.select("doc_key").distinct(), "doc_key", "left_anti").select("document.*")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,18 +3,24 @@
 A page is cut into blocks at its block elements.  The first pass labels a
 block good or bad from its stop-word density, length and link density, and
 leaves short or unclear ones undecided.  The second gives these the label of
-the nearest decided block in the same section, good winning ties.  Menus,
-forms, footers, adverts, comments and the like are bad by their element or
-class; scripts and styles are no text at all.
+the nearest decided block in the same section, good winning ties, but a short
+caption goes with a list of links beside it.  Menus, forms, footers, adverts,
+comments and the like are bad by their element or class; scripts, styles and
+titles are no text at all.
+
+Pages in a language without stop words here are judged by length and links
+alone.  A form that holds all there is to read is taken for the page's frame.
 
 Edge cases: a NULL or empty page has an empty text; unclosed tags end with
-their section; repeated rows are all returned.
+their section, and an unclosed head with the first tag that can't stand in it;
+repeated rows are all returned.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +34,16 @@ STOP_WORDS = frozenset(
     "auf das dem den der die ein eine für ich ist mit nicht sich sie und von zu im auch "
     "al como con del el es esta las lo los no para se su por una y".split()
 )
-UNREAD = {"script", "style", "noscript", "template", "head", "svg", "iframe", "select", "textarea", "button"}
-CHROME = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
+UNREAD = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "select", "textarea", "button"}
+IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template"}
+CHROME = {"nav", "footer", "aside", "menu", "dialog", "header"}
 SECTIONS = {"article", "main"}
 BLOCKS = set(
     "address blockquote body caption center dd div dl dt fieldset figure figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre "
     "section summary details table tbody td tfoot th thead tr ul".split()
-) | CHROME | SECTIONS
+) | CHROME | SECTIONS | {"form"}
 VOID = {"hr"}
+SENTENCE_ENDS = ".!?…。！？:;\"'”’»)"
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Parts of class names: what is no main text, also where it holds an article; what may stand around one; and
 # what turns a name into one for the page's layout, such as has-sidebar.
@@ -45,10 +53,12 @@ CHROME_NAMES = re.compile(
     r"subscribe|widget"
 )
 LAYOUT_NAMES = {"has", "no", "not", "with", "without", "wrap", "wrapper", "layout"}
-FIRM_CHROME = {"nav", "footer", "aside", "form"}
+FIRM_CHROME = {"nav", "footer", "aside"}
 SHORT, LONG = 70, 200
-LINKS = 0.2
+LINKS, ALL_LINKS = 0.2, 0.8
 FEW_STOPS, MANY_STOPS = 0.15, 0.3
+# Below this share of stop words on the whole page, it is in none of their languages.
+FOREIGN = 0.05
 
 
 def chrome_of(tag: str, names: str) -> int:
@@ -63,30 +73,40 @@ def chrome_of(tag: str, names: str) -> int:
     return found
 
 
+class Block(NamedTuple):
+    text: str
+    linked: int  # characters in links
+    chrome: bool
+    section: int
+    heading: bool
+    form: bool
+
+
 class Blocks(HTMLParser):
-    """Collects ``(text, link characters, chrome, section, heading)`` per block."""
+    """Collects the blocks of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, bool, int, bool]] = []
-        self.open: list[tuple[str, int, int]] = []
+        self.found: list[Block] = []
+        self.open: list[tuple[str, int, int, bool]] = []
         self.parts: list[str] = []
         self.unread = self.link = None
-        self.linked = self.sections = 0
+        self.depth = self.linked = self.sections = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, chrome, section = self.open[-1] if self.open else ("", 0, 0)
-            self.found.append((text, self.linked, chrome > 0, section, tag in HEADINGS))
+            tag, chrome, section, form = self.open[-1] if self.open else ("", 0, 0, False)
+            self.found.append(Block(text, self.linked, chrome > 0, section, tag in HEADINGS, form))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
-        if self.unread and not (self.unread == "head" and tag == "body"):
-            return
-        self.unread = None
-        if tag in UNREAD:
-            self.unread = tag
+        if self.unread == "head" and tag not in IN_HEAD:
+            self.unread = None
+        if self.unread:
+            self.depth += tag == self.unread
+        elif tag in UNREAD:
+            self.unread, self.depth = tag, 1
         elif tag == "a":
             self.link = True
         elif tag == "br":
@@ -97,16 +117,18 @@ class Blocks(HTMLParser):
                 self.leave("p")
             if tag in VOID:
                 return
-            _, chrome, section = self.open[-1] if self.open else ("", 0, 0)
+            _, chrome, section, form = self.open[-1] if self.open else ("", 0, 0, False)
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            if tag not in SECTIONS and tag != "body":
-                chrome = max(chrome, chrome_of("" if tag == "header" and section else tag, named))
-            elif tag in SECTIONS:
+            if tag in SECTIONS:
                 # An article starts afresh, whatever the page calls the elements around it.
-                chrome = chrome if chrome == 2 else 0
+                chrome, form = chrome if chrome == 2 else 0, False
                 self.sections += 1
                 section = self.sections
-            self.open.append((tag, chrome, section))
+            elif tag == "form":
+                form = True
+            elif tag != "body":
+                chrome = max(chrome, chrome_of("" if tag == "header" and section else tag, named))
+            self.open.append((tag, chrome, section, form))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -124,7 +146,8 @@ class Blocks(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.unread:
-            if tag == self.unread:
+            self.depth -= tag == self.unread
+            if not self.depth:
                 self.unread = None
         elif tag == "a":
             self.link = None
@@ -139,47 +162,71 @@ class Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def first_label(text: str, linked: int, chrome: bool, section: int, heading: bool) -> bool | None:
-    """Good (True), bad (False) or undecided (None) from the block alone."""
-    # The title of an article is often a link to it.
-    if chrome or linked > LINKS * len(text) and not (section and heading):
-        return False
-    if len(text) < SHORT:
-        return None
+def stop_words_of(text: str) -> tuple[int, int]:
+    """How many of a text's words are stop words, and how many words it has."""
     words = re.findall(r"[^\W\d_]+", text.lower())
-    density = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
-    if density >= MANY_STOPS or density >= FEW_STOPS and len(text) > LONG:
-        return True
-    # Short paragraphs and tables of an article may have few stop words: their neighbours decide.
-    return None if section or density >= FEW_STOPS else False
+    return sum(w in STOP_WORDS for w in words), len(words)
 
 
-def main_text(page: str | None) -> str:
-    """The main text of one page, its blocks joined by line breaks."""
-    parser = Blocks()
-    parser.feed(page or "")
-    HTMLParser.close(parser)
-    parser.end_block()
-    blocks = parser.found
-    labels = [first_label(*b) for b in blocks]
+def first_label(block: Block, in_list: bool, foreign: bool) -> bool | None:
+    """Good (True), bad (False) or undecided (None) from the block and whether it is one of a list of links."""
+    size = len(block.text)
+    if block.chrome or in_list:
+        return False
+    # Links don't count against a block with a sentence beside them, nor against the title of an article.
+    if block.linked > LINKS * size and size - block.linked < SHORT and not (block.section and block.heading):
+        return None if block.section else False
+    if size < SHORT:
+        return None
+    if foreign:
+        return True
+    stops, words = stop_words_of(block.text)
+    density = stops / max(words, 1)
+    # Tables and lists may have few stop words: their neighbours decide.
+    return True if density >= MANY_STOPS or density >= FEW_STOPS and size > LONG else None
+
+
+def kept_blocks(blocks: list[Block]) -> list[str]:
+    """The texts of the good blocks."""
+    counts = [stop_words_of(b.text) for b in blocks if not b.chrome]
+    foreign = sum(stops for stops, _ in counts) < FOREIGN * sum(words for _, words in counts)
+    linked = [b.linked >= ALL_LINKS * len(b.text) and not b.heading for b in blocks]
+    in_list = [
+        link and any(linked[j] and blocks[j].section == blocks[i].section for j in (i - 1, i + 1) if 0 <= j < len(blocks))
+        for i, link in enumerate(linked)
+    ]
+    labels = [first_label(b, listed, foreign) for b, listed in zip(blocks, in_list)]
     # Nearest decided block of the same section before and after each block.
     near: list[list[tuple[int, bool]]] = [[] for _ in blocks]
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         last: dict[int, int] = {}
         for i in order:
-            section, chrome = blocks[i][3], blocks[i][2]
+            section, chrome = blocks[i].section, blocks[i].chrome
             if labels[i] is None:
                 if section in last:
                     near[i].append((abs(i - last[section]), not labels[last[section]]))
             elif not (chrome and section):
                 last[section] = i
     kept = []
-    for block, label, around in zip(blocks, labels, near):
+    for i, (block, label, around) in enumerate(zip(blocks, labels, near)):
         if label is None:
-            label = not min(around)[1] if around else block[3] > 0
+            caption = len(block.text) < SHORT and block.text[-1] not in SENTENCE_ENDS and not block.heading
+            if caption and i + 1 < len(blocks) and in_list[i + 1]:
+                continue
+            label = not min(around)[1] if around else block.section > 0
         if label:
-            kept.append(block[0])
-    return "\n".join(kept)
+            kept.append(block.text)
+    return kept
+
+
+def main_text(page: str | None) -> str:
+    """The main text of one page, its blocks joined by line breaks."""
+    parser = Blocks()
+    parser.feed(page or "")
+    HTMLParser.close(parser)
+    parser.end_block()
+    outside = [b for b in parser.found if not b.form]
+    return "\n".join(kept_blocks(outside) or kept_blocks(parser.found))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

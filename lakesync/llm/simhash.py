@@ -112,15 +112,21 @@ def near_pairs(prints: DataFrame, segments: int = 5, crowded: int = 64) -> DataF
     return pairs.select("a", "b").unionByName(through).distinct()
 
 
+def row_key() -> Column:
+    """Tells rows apart, but for exact repeats."""
+    return F.xxhash64("doc_id", "text")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` and ``group`` of every row.
+    """``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, ``group`` and ``row`` of every row.
 
     The component's id is the smallest ``doc_id`` that links reach; ``group``
-    tells components apart also where ids are missing or repeated.
+    tells components apart and ``row`` their rows, also where ids are missing
+    or repeated.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "fingerprints")
-    docs.select("doc_id", fingerprint_of(F.col("text"), shingle).alias("fp")).write.parquet(path)
+    docs.select("doc_id", row_key().alias("row"), fingerprint_of(F.col("text"), shingle).alias("fp")).write.parquet(path)
     marked = spark.read.parquet(path)
     prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     groups = star_components(near_pairs(prints.select("fp")))
@@ -130,21 +136,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = placed.join(smallest, "component").select("fp", "component_id", F.col("component").alias("group"))
     return marked.join(labels, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", "group"
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", "group", "row"
     )
 
 
 def one_per_component(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """The documents with only the smallest ``doc_id`` of each component left, all columns kept."""
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")
-    kept = near_duplicates(docs, shingle).groupBy("group").agg(F.min(order).alias("kept")).select(
-        F.col("kept.doc_id").alias("kept_id"), F.conv("kept.fingerprint", 16, -10).cast("long").alias("kept_print")
-    )
-    marked = docs.withColumn("_fingerprint", fingerprint_of(F.col("text"), shingle))
-    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked["_fingerprint"] == kept["kept_print"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_fingerprint"]).drop("_fingerprint")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = near_duplicates(docs, shingle).groupBy("group").agg(F.min(order).alias("kept")).select("kept.row")
+    # Held in one column, so that no name of the documents' own can clash.
+    whole = docs.select(row_key().alias("row"), F.struct("*").alias("document"))
+    return whole.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components over the ``documents`` table."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents")).drop("row")

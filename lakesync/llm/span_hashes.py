@@ -11,8 +11,9 @@ a single shuffle: ids are cut into ranges, and the first document of a range
 also goes to the end of the range before it.
 
 Edge cases: NULL counts as empty text, whose fingerprint is empty and like
-other empty ones only; a text shorter than a span is one span.  NULL
-ids come last, and rows sharing an id follow each other.
+other empty ones only; a text shorter than a span is one span.  NULL ids come
+last, and rows sharing an id follow each other; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -140,10 +141,10 @@ def compare_in_order(docs: DataFrame, compare: Callable[..., tuple], schema: str
     ``doc_id`` is passed as text, and a NULL text as an empty one.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The row number deals out rows that share an id.
+    # The text's hash orders rows that share an id, the same way each time the rows are read.
     rows = docs.select(
         F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
-        F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"),
+        F.shiftright(F.xxhash64(F.coalesce("text", F.lit(""))), 1).alias("row"), F.coalesce("text", F.lit("")).alias("text"),
     )
     order = ["no_id", F.desc("id"), F.desc("row")]
     ranges = rows.select("no_id", "id", "row").repartitionByRange(parts, *order).groupBy(F.spark_partition_id()).agg(

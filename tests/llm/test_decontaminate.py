@@ -68,3 +68,24 @@ def test_each_template_word_has_its_slot_word(spark, data_root):
     texts = texts.union(spark.createDataFrame([("In New York Anna's 5 km, 3.5kg of =Tea= The End\nBob 7 Miles",)], "text string"))
     words, slots = template_words(F.col("text")), slot_words(F.col("text"))
     assert texts.where(F.size(words) != F.size(slots)).isEmpty()
+
+
+def test_short_questions_match_only_as_sentences_of_their_own(spark):
+    questions = [(1, "True or false?"), (2, "Why?"), (3, "Is it 3.5 km? Say why.")]
+    docs = [
+        (1, "Nobody knows whether it is true or false that fish sleep, nor why."), (2, "Fish sleep.\nTrue or false"), (3, "1) WHY?"),
+        (4, "Fish sleep: true or false? Tell us."), (5, "They asked: is it 3.5 km? Say why."), (6, "Is it 3.5 km? Say why not."), (7, "..."),
+    ]
+    assert leaks(spark, docs, questions) == {(2, 1), (3, 2), (4, 1), (5, 3)}
+
+
+def test_two_values_of_a_question_need_two_values(spark):
+    text = "On Monday {0} walks 12 km along the quiet river while {1} rides her bicycle for {2} km up the steep hill behind the mill."
+    docs = [(1, text.format("Carla", "Dora", 19).replace("12", "11")), (2, text.format("Carla", "Carla", 11).replace("12", "11"))]
+    assert leaks(spark, docs, [(1, text.format("Anna", "Berta", 15))]) == {(1, 1)}
+
+
+def test_columns_with_the_names_used_inside_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", 5, "x"), (2, None, 6, "y")], "doc_id long, text string, doc_key int, document string")
+    kept = without_questions(docs, spark.createDataFrame(QUESTIONS, "item_id long, text string"))
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))

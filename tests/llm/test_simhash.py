@@ -51,3 +51,11 @@ def test_odd_rows(spark):
     found = sorted((r.doc_id or 0, r.component_id) for r in simhash.near_duplicates(docs).collect())
     assert found == [(0, None), (1, 1), (1, 1), (3, 1), (5, 5), (7, 5)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays_with_all_its_columns(spark):
+    rows = [(3, "x y z w", 1, "a"), (1, "x y z w", 2, "b"), (1, "x y z w", 2, "b"), (7, None, 3, "c"), (None, "q r s", 5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _fingerprint int, row string")
+    kept = simhash.one_per_component(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
