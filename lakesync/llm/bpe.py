@@ -16,12 +16,12 @@ all returned.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import struct
 import unicodedata
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import regex
@@ -35,9 +35,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SPACES = regex.compile(r"\s+")
 # Python's own splitting takes these for white space, too.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-# Room for an id, and the mark of a symbol merged into the one before it or past the end.
-ID_BITS, GONE = 24, -1
-REMEMBERED_WORDS = 500_000
+ID_BITS = 24
+ID_MASK = (1 << ID_BITS) - 1
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 64
 
 
@@ -83,7 +83,7 @@ class Codec:
             # No word spans white space, so what stands between is looked up as a whole.
             parts = SPACES.split(piece) if SEPARATORS.search(piece) else piece.split()
             for part in set(parts).difference(self.known):
-                self.known[part] = b"".join(map(self.word, WORDS.findall(part)))
+                self.known[part] = self.word(part) if part.isalpha() else b"".join(map(self.word, WORDS.findall(part)))
             ids.extend(map(self.known.__getitem__, parts))
             self.forget()
         return b"".join(ids)
@@ -106,30 +106,33 @@ class Codec:
     def merge(self, word: str) -> list[int]:
         """Ids of one word, merging its bytes."""
         *head, tail = word.encode("utf-8", "replace")
-        ids = [*(self.first[b] for b in head), self.last[tail], GONE]
+        ids = [*map(self.first.__getitem__, head), self.last[tail]]
         size, merge_of = len(ids), self.merges.get
-        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        # The number of a merge and its place are one number, so the queue yields low ranks first, then left places.
-        queue = []
-        for left in range(size - 1):
-            merge = merge_of(ids[left] << ID_BITS | ids[left + 1])
-            if merge is not None:
-                queue.append(merge * size + left)
-        heapq.heapify(queue)
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        # The merge at each place, its rank first.  With the place behind, these numbers
+        # leave the queue by rank, then from left to right.
+        merges = [merge_of(a << ID_BITS | b) for a, b in zip(ids, ids[1:])] + [None]
+        queue = [merge * size + left for left, merge in enumerate(merges) if merge is not None]
+        heapify(queue)
         while queue:
-            merge, left = divmod(heapq.heappop(queue), size)
-            right = after[left]
-            if merge_of(ids[left] << ID_BITS | ids[right]) != merge:
+            merge, left = divmod(heappop(queue), size)
+            if merges[left] != merge:
                 continue  # one of the symbols has changed since
-            ids[left], ids[right] = merge & (1 << ID_BITS) - 1, GONE
+            right = after[left]
+            own = ids[left] = merge & ID_MASK
+            ids[right] = merges[right] = merges[left] = None
             after[left] = right = after[right]
             before[right] = left
-            for left in (before[left], left):
-                if left >= 0:
-                    merge = merge_of(ids[left] << ID_BITS | ids[after[left]])
-                    if merge is not None:
-                        heapq.heappush(queue, merge * size + left)
-        return [i for i in ids if i != GONE]
+            if right < size:
+                merge = merges[left] = merge_of(own << ID_BITS | ids[right])
+                if merge is not None:
+                    heappush(queue, merge * size + left)
+            left = before[left]
+            if left >= 0:
+                merge = merges[left] = merge_of(ids[left] << ID_BITS | own)
+                if merge is not None:
+                    heappush(queue, merge * size + left)
+        return [i for i in ids if i is not None]
 
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
