@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # The two layouts the school information system uses for its change time.
 CHANGE_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd'T'HH:mm:ssX")
+CHANGE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}\.\d{3}|T\d{2}:\d{2}:\d{2}Z)$"
 
 # ISO-8601 instants as the directory feeds send them: a 'T' separator, up to
 # seven fraction digits, and either 'Z' or a +hh:mm / -hh:mm offset.
@@ -27,7 +28,8 @@ def parse_change_time(c: Column | str) -> Column:
     NULL or text in neither layout gives NULL.
     """
     c = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in CHANGE_TIME_FORMATS])
+    # The second format alone would also read offsets.
+    return F.when(c.rlike(CHANGE_TIME_PATTERN), F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in CHANGE_TIME_FORMATS]))
 
 
 def is_iso_instant(c: Column | str) -> Column:
@@ -56,11 +58,6 @@ def timestamp_text(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def fixed_timestamp_text(c: Column | str) -> Column:
-    """Datetime as 'yyyy-MM-dd HH:mm:ss.SSSSSS' (extraction stamps)."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-
-
 def week_start(c: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.date_trunc("week", _col(c)).cast("date")

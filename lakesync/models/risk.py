@@ -18,12 +18,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakesync.operators.merge import merge_newest
+from lakesync.plans.attendance import HISTORY_COLUMNS, KEY
 from lakesync.plans.attendance_reports import possible_valid_marks
 from lakesync.plans.campaigns import campaign_results, campaigns
 from lakesync.plans.directory import users_flat
+from lakesync.plans.mark_history import newest_marks, newness
 from lakesync.sources.tables import read_table
 
 HELD_OUT_SHARE = 0.2
+MOST_IDLE_DAYS = 730
 PERSISTENT_ABSENCE = 0.1
 
 
@@ -120,9 +124,11 @@ def absence_features(history: DataFrame, enrolments: DataFrame) -> DataFrame:
 
 
 def absence_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    rows = absence_features(
-        read_table(spark, folder, "roll_call_history"), read_table(spark, folder, "enrolments")
-    )
+    """Score every student and year; learns from the history and the extracts that followed it."""
+    enrolments = read_table(spark, folder, "enrolments")
+    history = read_table(spark, folder, "roll_call_history").select(*HISTORY_COLUMNS)
+    newer = newest_marks(read_table(spark, folder, "roll_call_extracts"), enrolments)
+    rows = absence_features(merge_newest(history, newer, KEY, newness()), enrolments)
     numeric = [
         "early_possible",
         "early_present_rate",
@@ -186,11 +192,14 @@ def compromise_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score every account for the next exercise; trained on past results."""
     pages = read_table(spark, folder, "feed_pages")
     accounts = _account_attributes(pages).persist()
-    past = compromise_examples(pages).persist()
+    exercises = read_table(spark, folder, "exercise_pages").select(pages.columns)
+    past = compromise_examples(pages.unionByName(exercises)).persist()
     # Idle time is measured from the newest sign-in in the feed (one scalar).
     ref = accounts.agg(F.max("last_sign_in_datetime")).first()[0]
+    # Accounts that never signed in count as idle for longest.
+    idle = F.datediff(F.lit(ref), F.col("last_sign_in_datetime"))
     accounts = accounts.withColumn(
-        "days_since_sign_in", F.datediff(F.lit(ref), F.col("last_sign_in_datetime")).cast("double")
+        "days_since_sign_in", F.least(F.coalesce(idle, F.lit(MOST_IDLE_DAYS)), F.lit(MOST_IDLE_DAYS)).cast("double")
     ).drop("last_sign_in_datetime")
     examples = past.join(accounts, "user_id", "inner")
     examples = examples.withColumn("held_out", held_out(F.col("user_id")))

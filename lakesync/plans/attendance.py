@@ -150,6 +150,25 @@ def upsert_marks(history: DataFrame, versions: DataFrame, enrolments: DataFrame)
     return merge_upsert(history.select(*HISTORY_COLUMNS), clean, KEY, source_keys=latest)
 
 
+def upsert_batch(
+    store: TableStore,
+    marks: DataFrame,
+    enrolments: DataFrame,
+    table: str = "roll_call_history",
+    previous: DataFrame | None = None,
+) -> DataFrame:
+    """Upsert a batch into the stored history (or ``previous``); the first load becomes the history."""
+    versions = batch_versions(marks).persist()
+    try:
+        if previous is None and store.exists(table):
+            previous = store.read(table)
+        if previous is None:
+            previous = store.spark.createDataFrame([], flag_marks(versions.drop(STATUS), enrolments).select(*HISTORY_COLUMNS).schema)
+        return store.write(table, upsert_marks(previous, versions, enrolments))
+    finally:
+        versions.unpersist()
+
+
 def merge_outcome(
     history: DataFrame, versions: DataFrame, enrolments: DataFrame, bound: dt.date | None
 ) -> DataFrame:
@@ -223,12 +242,7 @@ def attendance_sync(spark: SparkSession, folder: str) -> DataFrame:
 def mark_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the flagged batch into a working copy of the history, deleting nothing."""
     marks, enrolments, history = _inputs(spark, folder)
-    store = TableStore(spark, work_dir(spark, "mark-upsert"))
-    versions = batch_versions(marks).persist()
-    try:
-        return store.write("roll_call_history", upsert_marks(history, versions, enrolments))
-    finally:
-        versions.unpersist()
+    return upsert_batch(TableStore(spark, work_dir(spark, "mark-upsert")), marks, enrolments, previous=history)
 
 
 def attendance_merge_outcome(spark: SparkSession, folder: str) -> DataFrame:

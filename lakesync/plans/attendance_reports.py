@@ -99,10 +99,10 @@ def register_completeness(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def weekly_attendance_trend(spark: SparkSession, folder: str) -> DataFrame:
-    marks = possible_valid_marks(read_table(spark, folder, "roll_call_history"))
+def weekly_rates(history: DataFrame) -> DataFrame:
+    """Possible and present marks per school and week of a mark history."""
     return (
-        marks.groupBy("application_id", week_start("date").alias("week_start"))
+        possible_valid_marks(history).groupBy("application_id", week_start("date").alias("week_start"))
         .agg(
             F.count(F.lit(1)).alias("possible"),
             _count_if(_true("is_present")).alias("present"),
@@ -112,6 +112,10 @@ def weekly_attendance_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def weekly_attendance_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly_rates(read_table(spark, folder, "roll_call_history"))
+
+
 def late_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
     late = read_table(spark, folder, "roll_call_history").where(
         F.col("student_unique_id").isNotNull() & (F.col("minutes_late") > 0)

@@ -29,8 +29,10 @@ from lakesync.sources.feeds import (
     distinct_pages,
     feed_items,
     final_pages,
+    is_json,
     unwrap_items,
 )
+from lakesync.sources.field_profile import field_profile
 from lakesync.sources.tables import TableStore, read_table
 
 USER_COLUMNS = [
@@ -151,27 +153,19 @@ def snapshot(pages: DataFrame, users: DataFrame | None = None) -> DataFrame:
 # ---------------------------------------------------------------- sync
 
 
-def sync_directory(
-    store: TableStore,
-    fresh: DataFrame,
-    raw_table: str = "directory_raw",
-    base_table: str = "directory_accounts",
-    allow_empty: bool = False,
-    previous: DataFrame | None = None,
-) -> DataFrame:
-    """Replace the raw snapshot, then merge it into the base table.
+def replace_snapshot(store: TableStore, fresh: DataFrame, raw_table: str, allow_empty: bool = False) -> DataFrame:
+    """Replace the raw snapshot; an empty one, which would tombstone every account, is refused unless allowed."""
+    if not allow_empty and fresh.isEmpty():
+        raise ValueError("the directory snapshot is empty; refusing to tombstone every account")
+    return store.write(raw_table, fresh.select(*SNAPSHOT_COLUMNS))
+
+
+def merge_accounts(store: TableStore, raw: DataFrame, base_table: str, previous: DataFrame | None = None) -> DataFrame:
+    """Merge a stored snapshot into the base table, which the first load creates.
 
     The base table is the store's latest version of ``base_table``, or
     ``previous`` when the last run's table lives elsewhere.
-
-    The raw table is written first and read back, so the merge works from
-    stored rows and a second action cannot re-read the feeds.  An empty
-    snapshot would tombstone every account and is refused, before anything is
-    written, unless allowed.
     """
-    if not allow_empty and fresh.isEmpty():
-        raise ValueError("the directory snapshot is empty; refusing to tombstone every account")
-    raw = store.write(raw_table, fresh.select(*SNAPSHOT_COLUMNS))
     live = raw.withColumn("account_deleted", F.lit(False))
     if previous is None and store.exists(base_table):
         previous = store.read(base_table)
@@ -186,6 +180,22 @@ def sync_directory(
     return store.write(base_table, nxt)
 
 
+def sync_directory(
+    store: TableStore,
+    fresh: DataFrame,
+    raw_table: str = "directory_raw",
+    base_table: str = "directory_accounts",
+    allow_empty: bool = False,
+    previous: DataFrame | None = None,
+) -> DataFrame:
+    """Replace the raw snapshot, then merge it into the base table.
+
+    The raw table is written first and read back, so the merge works from
+    stored rows and a second action cannot re-read the feeds.
+    """
+    return merge_accounts(store, replace_snapshot(store, fresh, raw_table, allow_empty), base_table, previous)
+
+
 def changes(history: DataFrame, fresh: DataFrame) -> DataFrame:
     """What the sync does to each account, with the columns that changed."""
     h = history.select(*[F.col(c).alias(f"h_{c}") for c in BASE_COLUMNS])
@@ -322,7 +332,7 @@ def phone_feed_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     instead of the first one failing the job.
     """
     pages = distinct_pages(_pages(spark, folder)).where(
-        (F.col("feed") == "phones") & (F.col("http_status") == 200) & F.try_parse_json("body").isNotNull()
+        (F.col("feed") == "phones") & (F.col("http_status") == 200) & is_json(F.col("body"))
     )
     items = unwrap_items(pages, schemas.PHONES_ITEM, keep=["page_id"], strict=False, position="item_no")
     item_level = items.select(
@@ -359,6 +369,12 @@ def feed_page_health(spark: SparkSession, folder: str) -> DataFrame:
     return classify_pages(_pages(spark, folder))
 
 
+def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types of the items of all landed feeds."""
+    pages = _pages(spark, folder).distinct()
+    return field_profile(pages.unionByName(read_table(spark, folder, "exercise_pages").distinct().select(pages.columns)))
+
+
 def feed_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     pages = distinct_pages(_pages(spark, folder))
     health = classify_pages(pages).join(pages.select("page_id", "body"), "page_id")

@@ -14,13 +14,6 @@ from lakesync.sources.tables import read_table
 ROLL_DATE = dt.date(2025, 5, 15)
 
 
-def usable_spans(enrolments: DataFrame) -> DataFrame:
-    return enrolments.where(
-        F.col("start_date").isNotNull()
-        & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
-    )
-
-
 def on_roll(enrolments: DataFrame, as_of: dt.date) -> DataFrame:
     """Spans covering ``as_of``."""
     return enrolments.where(covers(F.lit(as_of), F.col("start_date"), F.col("end_date")))

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.operators.intervals import flag_covered
-from lakesync.plans.attendance_reports import rates_by_student
+from lakesync.operators.running import totals_before
+from lakesync.plans.attendance_reports import possible_valid_marks, rates_by_student
 from lakesync.sources.tables import read_table
 
 SUPPORT_YEAR = "2024/2025"
+EFFECT_DAYS = 56
 
 
 def _true(c: str) -> F.Column:
@@ -73,6 +75,70 @@ def student_support_overview(spark: SparkSession, folder: str, year: str = SUPPO
     return support.join(rates, "student_unique_id", "left")
 
 
+def window_rates(asked: DataFrame, days: DataFrame, keys: list[str], days_around: int) -> DataFrame:
+    """Possible and present marks before and after each intervention's start, added up over its rows of ``keys``.
+
+    ``asked`` has ``intervention_unique_id, start`` and the keys, ``days`` the
+    keys with daily ``possible`` and ``present``.
+    """
+    edges = F.array(*(
+        F.struct(F.date_add("start", shift).alias("at"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+        for shift, before, after in ((-days_around, -1, 0), (0, 1, -1), (days_around, 0, 1))
+    ))
+    lookups = asked.select("intervention_unique_id", *keys, F.inline(edges))
+    totals = totals_before(days, lookups, keys, ["possible", "present"])
+    return lookups.join(totals, [*keys, "at"]).groupBy("intervention_unique_id").agg(*(
+        F.sum(F.col(side) * F.col(what)).alias(f"{what}_{side}") for side in ("before", "after") for what in ("possible", "present")
+    ))
+
+
+def intervention_attendance_effect(spark: SparkSession, folder: str, days_around: int = EFFECT_DAYS) -> DataFrame:
+    """Register attendance of each intervention's students before and after it began, beside the rest of the school.
+
+    Marks are added up per day first; the windows then read running totals.
+    The peers are the whole school less the participants.
+    """
+    interventions = read_table(spark, folder, "src_interventions").select(
+        "intervention_unique_id", "application_id", F.to_date("start_datetime").alias("start")
+    )
+    taking_part = read_table(spark, folder, "src_intervention_attendance").select(
+        "intervention_unique_id", "student_unique_id"
+    ).where(F.col("student_unique_id").isNotNull()).distinct()
+    days = possible_valid_marks(read_table(spark, folder, "roll_call_history")).groupBy(
+        "application_id", "student_unique_id", "date"
+    ).agg(F.count(F.lit(1)).alias("possible"), F.count_if(_true("is_present")).alias("present"))
+
+    def daily(*keys: str) -> DataFrame:
+        return days.groupBy(*keys, "date").agg(F.sum("possible").alias("possible"), F.sum("present").alias("present"))
+
+    asked = taking_part.join(interventions, "intervention_unique_id")
+    school, student = "application_id", "student_unique_id"
+    own = window_rates(asked, daily(student), [student], days_around)
+    there = window_rates(asked, days, [school, student], days_around)
+    whole = window_rates(interventions, daily(school), [school], days_around)
+    sizes = taking_part.groupBy("intervention_unique_id").agg(F.count(student).alias("participants"))
+    rows = interventions.select("intervention_unique_id").join(sizes, "intervention_unique_id", "left")
+    for name, part in (("own", own), ("there", there), ("whole", whole)):
+        part = part.select("intervention_unique_id", F.struct(*part.columns[1:]).alias(name))
+        rows = rows.join(part, "intervention_unique_id", "left")
+
+    def count(part: str, what: str) -> F.Column:
+        return F.coalesce(F.col(f"{part}.{what}"), F.lit(0))
+
+    def rate(present: F.Column, possible: F.Column) -> F.Column:
+        return F.when(possible > 0, present / possible)
+
+    rates = {f"rate_{side}": rate(count("own", f"present_{side}"), count("own", f"possible_{side}")) for side in ("before", "after")}
+    rates |= {f"peer_{side}": rate(
+        count("whole", f"present_{side}") - count("there", f"present_{side}"),
+        count("whole", f"possible_{side}") - count("there", f"possible_{side}"),
+    ) for side in ("before", "after")}
+    effect = (F.col("rate_after") - F.col("rate_before")) - (F.col("peer_after") - F.col("peer_before"))
+    return rows.select(
+        "intervention_unique_id", F.coalesce("participants", F.lit(0)).alias("participants"), *(r.alias(n) for n, r in rates.items())
+    ).withColumn("effect", effect)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 INTERVENTION_ATTENDANCE_RATES_SQL = """
@@ -110,3 +176,21 @@ FROM src_intervention_attendance s LEFT JOIN r USING (student_unique_id)
 WHERE s.student_unique_id IS NOT NULL
 GROUP BY s.student_unique_id
 """
+
+INTERVENTION_ATTENDANCE_EFFECT_SQL = """
+WITH i AS (SELECT intervention_unique_id AS i, application_id AS school, CAST(start_datetime AS DATE) AS start FROM src_interventions),
+part AS (SELECT DISTINCT intervention_unique_id AS i, student_unique_id AS s FROM src_intervention_attendance WHERE student_unique_id IS NOT NULL),
+m AS (
+  SELECT application_id AS school, student_unique_id AS s, date, coalesce(is_present, false)::INT AS present FROM roll_call_history
+  WHERE valid_mark = 1 AND is_possible_attendance AND student_unique_id IS NOT NULL AND date IS NOT NULL),
+near AS (
+  SELECT i.i, m.date >= i.start AS later, m.present, m.school = i.school AS here, p.s IS NOT NULL AS takes_part
+  FROM i JOIN m ON m.date >= i.start - 56 AND m.date < i.start + 56 LEFT JOIN part p ON p.i = i.i AND p.s = m.s),
+r AS (
+  SELECT i, avg(present) FILTER (takes_part AND NOT later) AS rate_before, avg(present) FILTER (takes_part AND later) AS rate_after,
+    avg(present) FILTER (here AND NOT takes_part AND NOT later) AS peer_before,
+    avg(present) FILTER (here AND NOT takes_part AND later) AS peer_after FROM near GROUP BY i)
+SELECT i.i AS intervention_unique_id, (SELECT count(*) FROM part p WHERE p.i = i.i)::BIGINT AS participants,
+  rate_before, rate_after, peer_before, peer_after, (rate_after - rate_before) - (peer_after - peer_before) AS effect
+FROM i LEFT JOIN r ON r.i = i.i
+"""

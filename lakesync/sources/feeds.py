@@ -22,10 +22,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakesync.sources.schemas import envelope
 
 PAGE_KEY = ("seed_url", "page_no")
+# Declared as text, but delivered as a boolean.
+CONVERTED_FIELDS = {"onPremisesSyncEnabled"}
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -35,9 +38,11 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def is_json(body: Column) -> Column:
     """Whether a body is exactly one JSON value, of any size, repeated keys allowed."""
-    # As the only element of an array, a value with text after it does not parse.
-    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    return F.coalesce(F.size(alone) == 1, F.lit(False))
+    # In an array with a text after it, only a single whole value leaves that text in second place.
+    mark = F.sha1(body.cast("binary"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
+    return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == mark), F.lit(False))
 
 
 def is_json_object(body: Column) -> Column:
@@ -126,6 +131,36 @@ def final_pages(
     return ranked.where(~bad).drop("__top", "__n")
 
 
+def untyped_texts(dtype: T.DataType) -> T.DataType:
+    """The type with VARIANT for every text, which keeps what kind of value was delivered."""
+    if isinstance(dtype, T.StringType):
+        return T.VariantType()
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(untyped_texts(dtype.elementType))
+    if isinstance(dtype, T.StructType):
+        return T.StructType([
+            f if f.name in CONVERTED_FIELDS else T.StructField(f.name, untyped_texts(f.dataType)) for f in dtype.fields
+        ])
+    return dtype
+
+
+def checked_texts(value: Column, dtype: T.DataType, name: str = "") -> Column:
+    """A value parsed as ``untyped_texts(dtype)`` in its declared type; other values in place of a text fail the job."""
+    if isinstance(dtype, T.StringType):
+        kind = F.schema_of_variant(value)
+        wrong = F.raise_error(F.concat(F.lit(f"{name}: text expected, found "), kind))
+        return F.when(kind == "STRING", value.cast("string")).when(value.isNotNull() & (kind != "VOID"), wrong)
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda element: checked_texts(element, dtype.elementType, name))
+    if isinstance(dtype, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*(checked_field(value, f).alias(f.name) for f in dtype.fields)))
+    return value
+
+
+def checked_field(item: Column, field: T.StructField) -> Column:
+    return item[field.name] if field.name in CONVERTED_FIELDS else checked_texts(item[field.name], field.dataType, field.name)
+
+
 def unwrap_items(
     pages: DataFrame,
     item_ddl: str,
@@ -137,18 +172,16 @@ def unwrap_items(
     """One typed row per element of each page's item array.
 
     ``keep`` carries page columns (e.g. ``parent_id``) onto every item.
-    ``position`` names a 1-based item number column, when wanted.
+    ``position`` names a 1-based item number column, when wanted.  With
+    ``strict``, a value of another JSON type than declared fails the job.
     """
-    options = {"mode": "FAILFAST"} if strict else {}
-    parsed = pages.select(
-        *keep, F.from_json(F.col("body"), envelope(item_ddl, items), options)[items].alias("__items")
-    )
-    if position:
-        exploded = parsed.select(*keep, F.posexplode("__items").alias("__pos", "__item"))
-        return exploded.select(
-            *keep, (F.col("__pos") + 1).cast("int").alias(position), "__item.*"
-        )
-    return parsed.select(*keep, F.explode("__items").alias("__item")).select(*keep, "__item.*")
+    page = T.StructType.fromDDL(envelope(item_ddl, items))
+    item = page[items].dataType.elementType
+    parsed = F.from_json(F.col("body"), untyped_texts(page) if strict else page, {"mode": "FAILFAST"} if strict else {})[items]
+    generated = F.posexplode(parsed).alias("__pos", "__item") if position else F.explode(parsed).alias("__item")
+    number = [(F.col("__pos") + 1).cast("int").alias(position)] if position else []
+    fields = [(checked_field(F.col("__item"), f) if strict else F.col("__item")[f.name]).alias(f.name) for f in item.fields]
+    return pages.select(*keep, generated).select(*keep, *number, *fields)
 
 
 def distinct_items(items: DataFrame, id_col: str | None = "id", scope: Sequence[str] = ()) -> DataFrame:

@@ -27,6 +27,7 @@ import random
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -134,12 +135,15 @@ def fetch_pages(
     policy: RetryPolicy = RetryPolicy(),
     tasks: int | None = None,
     sleep: Callable[[float], None] = time.sleep,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Land every response of every chain; ``seeds`` has feed, seed_url, parent_id.
 
-    Returns the landing rows plus a ``page_id`` that is stable across reruns
-    (a hash of seed, page and attempt).
+    Returns the landing rows plus a ``page_id``, a hash of run, seed, page and
+    attempt: a task that runs again gives the same ids, the next day's fetch
+    gives others.  ``run_id`` names the run; by default each call is one.
     """
+    run_id = run_id or uuid.uuid4().hex
     if tasks:
         seeds = seeds.repartition(tasks, "seed_url")
 
@@ -147,13 +151,11 @@ def fetch_pages(
         for batch in batches:
             for seed in batch.to_dict("records"):
                 get = make_transport(seed)
-                rows = [
-                    {"feed": seed["feed"], "seed_url": seed["seed_url"], "parent_id": seed.get("parent_id"), **landed}
-                    for landed in follow_chain(seed["seed_url"], get, policy, sleep=sleep)
-                ]
-                if rows:
-                    yield pd.DataFrame(rows)
+                of_seed = {"feed": seed["feed"], "seed_url": seed["seed_url"], "parent_id": seed.get("parent_id")}
+                # Handed on one by one, so a long chain never adds up in memory.
+                for landed in follow_chain(seed["seed_url"], get, policy, sleep=sleep):
+                    yield pd.DataFrame([of_seed | landed])
 
     landed = seeds.mapInPandas(walk, LANDED_SCHEMA)
-    page_id = F.xxhash64("seed_url", "page_no", "attempt")
+    page_id = F.xxhash64(F.lit(run_id), "seed_url", "page_no", "attempt")
     return landed.select(page_id.alias("page_id"), *[c.split()[0] for c in LANDED_SCHEMA.split(", ")])

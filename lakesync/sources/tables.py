@@ -118,9 +118,6 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def row_count(self, name: str) -> int:
-        return self.read(name).count()
-
     # ------------------------------------------------------------ batch logs
 
     def append_batch(self, name: str, df: DataFrame, batch_id: int) -> None:

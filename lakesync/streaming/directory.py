@@ -3,9 +3,10 @@
 Each micro-batch of landed responses is appended to a page log (one
 committed attempt per batch id, so a replayed batch is not logged twice).
 The snapshot is then rebuilt from every logged page and stored as a new
-version.  Pages whose final attempt is not yet ok (a throttled attempt whose
-retry has not landed) are held back instead of failing the stream; once every
-response has arrived the snapshot equals the batch job's.
+version.  While a page's final attempt is not ok (a throttled attempt whose
+retry has not landed), the last good snapshot stays: without that page, its
+accounts would seem to have left.  Once every response has arrived the snapshot
+equals the batch job's, and if one is still missing at the end, the job fails.
 
 Rebuilding reads the whole log, which is directory-sized (one row per
 response page, not per mark), so it stays small next to the mark tables.
@@ -16,24 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.plans.directory import SNAPSHOT_COLUMNS, snapshot
+from lakesync.plans.directory import DIRECTORY_FEEDS, SNAPSHOT_COLUMNS, snapshot
 from lakesync.session import work_dir
-from lakesync.sources.feeds import distinct_pages
+from lakesync.sources.feeds import PAGE_KEY, final_pages
 from lakesync.sources.tables import TableStore, read_table
 from lakesync.streaming.marks import landed_files
 
 
-def settled_pages(pages: DataFrame) -> DataFrame:
-    """Logged responses of pages whose highest attempt is ok and single."""
-    once = distinct_pages(pages)
-    top = once.groupBy("seed_url", "page_no").agg(F.max("attempt").alias("attempt"))
-    final = once.join(top, ["seed_url", "page_no", "attempt"])
-    state = final.groupBy("seed_url", "page_no").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(((F.col("http_status") >= 400) | F.try_parse_json("body").isNull()).cast("int")).alias("bad"),
-    )
-    ok = state.where((F.col("n") == 1) & (F.col("bad") == 0)).select("seed_url", "page_no")
-    return once.join(ok, ["seed_url", "page_no"], "left_semi")
+def unsettled_pages(pages: DataFrame) -> DataFrame:
+    """Pages of the directory feeds whose highest attempt is not single and ok."""
+    wanted = pages.where(F.col("feed").isin(*DIRECTORY_FEEDS))
+    return wanted.select(*PAGE_KEY).distinct().join(final_pages(wanted, strict=False), list(PAGE_KEY), "left_anti")
 
 
 def snapshot_stream(pages: DataFrame, store: TableStore, log: str, table: str, checkpoint: str):
@@ -42,7 +36,8 @@ def snapshot_stream(pages: DataFrame, store: TableStore, log: str, table: str, c
     def refresh(batch: DataFrame, batch_id: int) -> None:
         store.append_batch(log, batch, batch_id)
         landed = store.read_batches(log, schema)
-        store.write(table, snapshot(settled_pages(landed)).select(*SNAPSHOT_COLUMNS))
+        if unsettled_pages(landed).isEmpty():
+            store.write(table, snapshot(landed).select(*SNAPSHOT_COLUMNS))
 
     return (
         pages.writeStream.foreachBatch(refresh)
@@ -61,4 +56,7 @@ def directory_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/_checkpoint",
     )
     query.awaitTermination()
+    missing = unsettled_pages(store.read_batches("feed_page_log", schema)).first()
+    if missing:
+        raise ValueError(f"feed page not loaded: {missing.seed_url} page {missing.page_no}")
     return store.read("directory_raw")

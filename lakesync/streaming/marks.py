@@ -11,9 +11,10 @@ Three continuous jobs, each restartable from its checkpoint:
   distinct row (use the RocksDB provider on a cluster, so state spills to
   local disk and is snapshotted to the checkpoint); each micro-batch logs
   only the counts of rows it sees for the first time.
-* ``attendance_sync_stream`` - the attendance merge run once per arriving
-  extract file: each micro-batch is one extract, merged into the stored
-  history with its own delete bound.  The merge is idempotent, so a replayed
+* ``attendance_sync_stream`` - the attendance merge run once per micro-batch,
+  with the batch's own delete bound.  A batch takes all files that have landed;
+  where each extract is one file, ``landed_files(..., files_per_batch=1)``
+  merges waiting extracts one after the other.  The merge is idempotent, so a replayed
   micro-batch leaves the same table.
 """
 

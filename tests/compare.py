@@ -18,6 +18,8 @@ TABLES = [
     "ingest_specs",
     "src_interventions",
     "src_intervention_attendance",
+    "roll_call_extracts",
+    "exercise_pages",
 ]
 
 

@@ -36,8 +36,8 @@ def f32(x):
     return None if x is None else struct.unpack("f", struct.pack("f", float(x)))[0]
 
 
-def pages(folder):
-    rows = pq.read_table(f"{folder}/feed_pages.parquet").to_pylist()
+def pages(folder, table="feed_pages"):
+    rows = pq.read_table(f"{folder}/{table}.parquet").to_pylist()
     seen, out = set(), []
     for r in rows:
         if r["page_id"] not in seen:

@@ -1,12 +1,16 @@
 """Feed jobs against a plain-Python reading of the same landed pages."""
 
+import json
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakesync.plans import campaigns, directory
 from lakesync.sources import feeds
+from lakesync.sources.field_profile import field_profile
+from lakesync.streaming.directory import unsettled_pages
 from tests import feeds_by_hand as ref
 from tests.compare import normalised_rows, spark_rows
 
@@ -142,6 +146,7 @@ def test_bodies_are_json_only_as_a_whole(spark):
     bodies = [
         ('{"value":[]}', True), ('{"a":1,"a":2}', True), ("[1, 2]", True), ("{}", True), ('{"value":[]} trailing text', False),
         ("<html></html>", False), ("", False), (None, False), ('{"value":[', False), ("1,2", False),
+        ('{"value":[]}] tail', False), ('{"value":[]}],[', False), ("{'value':[]}", False), ('{"value":[]},"x"', False), ("[NaN]", False),
     ]
     rows = spark.createDataFrame(bodies, "body string, want boolean")
     assert rows.where(feeds.is_json(F.col("body")) != F.col("want")).collect() == []
@@ -152,3 +157,63 @@ def test_differing_items_of_one_id_fail_readers_that_do_not_use_it(spark):
     items = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "id string, n int")
     with pytest.raises(Exception, match="conflicting items"):
         feeds.distinct_items(items).select("n").collect()
+
+
+def landed(spark, *responses):
+    """Made-up responses of the users feed: (page, attempt, status, items)."""
+    rows = [
+        (i, "users", "https://example.net/users", None, page, attempt, status, json.dumps({"value": items}))
+        for i, (page, attempt, status, items) in enumerate(responses)
+    ]
+    schema = "page_id long, feed string, seed_url string, parent_id string, page_no int, attempt int, http_status int, body string"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_only_text_passes_for_text(spark):
+    good = {"id": "a", "mail": None, "onPremisesSyncEnabled": True, "signInActivity": {"lastSignInDateTime": None}, "more": 1}
+    row = directory.users_flat(landed(spark, (1, 1, 200, [good]))).first()
+    assert (row.user_id, row.mail, row.on_premise_sync_enabled) == ("a", None, "true")
+    for wrong in ({"id": 5}, {"mail": True}, {"surname": {"x": 1}}, {"signInActivity": {"lastSignInDateTime": 3}}):
+        with pytest.raises(Exception, match="text expected"):
+            directory.users_flat(landed(spark, (1, 1, 200, [good | wrong]))).collect()
+
+
+def test_stream_waits_for_pages_without_a_good_answer(spark):
+    answered = landed(spark, (1, 1, 200, [{"id": "a"}]), (2, 1, 429, []), (2, 2, 200, [{"id": "b"}]))
+    assert unsettled_pages(answered).isEmpty()
+    assert [tuple(r) for r in unsettled_pages(answered.where("attempt = 1")).collect()] == [("https://example.net/users", 2)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_training_effect_matches_plain_python(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    every = ref.pages(folder) + ref.pages(folder, "exercise_pages")
+    launches = {c[0]: ref.iso(c[9]) for c in ref.campaigns_typed(every)}
+    users = defaultdict(dict)
+    for campaign, r in ref.campaign_results(every):
+        user = (r["simulationUser"] or {}).get("userId")
+        if user is not None and launches.get(campaign):
+            was = users[user].get((launches[campaign], campaign), (False, False))
+            users[user][launches[campaign], campaign] = (
+                was[0] or r["isCompromised"] is True, was[1] or (r["completedTrainingsCount"] or 0) > 0
+            )
+    counts = defaultdict(lambda: [0, 0])
+    for taken in users.values():
+        order = [taken[k] for k in sorted(taken)]
+        for (compromised, trained), (again, _) in zip(order, order[1:]):
+            found = counts["not_compromised" if not compromised else "trained" if trained else "untrained"]
+            found[0] += 1
+            found[1] += again
+    want = [(outcome, pairs, again, again / pairs) for outcome, (pairs, again) in counts.items()]
+    assert spark_rows(campaigns.training_effect(spark, folder)) == normalised_rows(want)
+
+
+def test_field_profile_counts_every_value(spark):
+    items = [{"id": "a", "n": [1, {"x": None}], "o": {"y": True}}, 5, {"id": "b", "id ": 1.5}]
+    pages = landed(spark, (1, 1, 200, items), (1, 2, 500, items)).withColumn("fetched_at", F.timestamp_seconds(F.col("attempt")))
+    found = {(r.path, r.json_type): r.found for r in field_profile(pages).collect()}
+    assert found == {
+        ("$", "object"): 2, ("$", "number"): 1, ("$.id", "string"): 2, ("$.id ", "number"): 1, ("$.n", "array"): 1, ("$.n[]", "number"): 1,
+        ("$.n[]", "object"): 1, ("$.n[].x", "null"): 1, ("$.o", "object"): 1, ("$.o.y", "boolean"): 1,
+    }
+    assert field_profile(pages.limit(0)).collect() == []

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakesync.models import risk
@@ -40,15 +41,24 @@ def test_snapshot_stream_equals_batch(spark, folder):
     )
 
 
-def test_snapshot_stream_holds_back_unsettled_pages(spark, folder):
-    """A page whose last landed attempt is throttled is left out, not fatal."""
-    pages = spark.read.parquet(f"{folder}/feed_pages.parquet")
-    last_try = pages.where(F.col("http_status") == 429).select("seed_url", "page_no").distinct()
-    truncated = pages.join(last_try, ["seed_url", "page_no"], "left_anti").unionByName(
-        pages.where(F.col("http_status") == 429)
-    )
-    settled = directory_stream.settled_pages(truncated)
-    assert settled.where(F.col("http_status") == 429).count() == 0
+def test_snapshot_stream_keeps_the_last_good_snapshot(spark, folder, tmp_path):
+    """While a page's last answer is a failure, accounts of that page must not vanish."""
+    pages = spark.read.parquet(f"{folder}/feed_pages.parquet").where(F.col("feed").isin("users", "phones", "risks"))
+    top = F.max("attempt").over(Window.partitionBy("seed_url", "page_no"))
+    retried = pages.withColumn("last", F.col("attempt") == top).withColumn("retry", F.col("last") & (F.col("attempt") > 1))
+    early, late = (retried.where(c).drop("last", "retry") for c in ("not retry", "retry"))
+    store = TableStore(spark, work_dir(spark, "test-snapshot-stream"))
+    landing = str(tmp_path / "pages")
+
+    def arrive(part):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        stream = marks_stream.landed_files(spark, f"{landing}/*.parquet", pages.schema)
+        directory_stream.snapshot_stream(stream, store, "log", "raw", str(tmp_path / "checkpoint")).awaitTermination()
+
+    arrive(early)
+    assert not store.exists("raw")
+    arrive(late)
+    assert spark_rows(store.read("raw")) == spark_rows(directory.snapshot(pages))
 
 
 def test_attendance_sync_rerun_changes_nothing(spark, data_root):
@@ -110,7 +120,9 @@ def test_models_score_every_subject(spark, data_root):
     feats = risk.absence_features(
         spark.read.parquet(f"{folder}/roll_call_history.parquet"), spark.read.parquet(f"{folder}/enrolments.parquet")
     )
-    assert scored.count() == feats.count()
+    subject = ["student_unique_id", "academic_year_name"]
+    assert feats.join(scored, subject, "left_anti").isEmpty()
+    assert scored.count() == scored.select(*subject).distinct().count()
     bad = scored.where((F.col("risk_score") < 0) | (F.col("risk_score") > 1) | F.col("risk_score").isNull())
     assert bad.count() == 0
     comp = risk.compromise_risk_model(spark, folder)
@@ -194,3 +206,19 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     spark.read.parquet(f"{folder}/enrolments.parquet").write.parquet(str(tmp_path / "enrolments.parquet"))
     flagged = marks_stream.marks_stream_flags(spark, str(tmp_path))
     assert flagged.count() == spark.read.parquet(f"{folder}/roll_call_marks.parquet").count()
+
+
+def test_first_load_of_the_upsert_creates_the_history(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    marks, enrolments = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("roll_call_marks", "enrolments"))
+    store = TableStore(spark, work_dir(spark, "test-first-upsert"))
+    first = spark_rows(attendance.upsert_batch(store, marks, enrolments))
+    assert first and spark_rows(attendance.upsert_batch(store, marks, enrolments)) == first
+
+
+def test_models_find_the_habits_in_the_tables(spark, data_root):
+    """Some students are often absent and some users easily taken in, all year long."""
+    folder = os.path.join(data_root, "sf0.1")
+    scored = risk.absence_risk_model(spark, folder).where(F.col("academic_year_name") == "2025/2026")
+    assert risk.evaluate(scored)["auc"] > 0.6
+    assert risk.evaluate(risk.compromise_risk_model(spark, folder).where("scope = 'past'"))["auc"] > 0.6
