@@ -20,6 +20,8 @@ Three continuous jobs, each restartable from its checkpoint:
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,14 +65,19 @@ def flag_marks_stream(marks: DataFrame, enrolments: DataFrame, sink: str, checkp
 GROUP = ["application_id", "date", "mark_code"]
 ROWS_LOG = "mark_counts_rows_log"
 KEYS_LOG = "mark_counts_keys_log"
+COUNTS_TABLE = "mark_counts"
+GROUP_DDL = "application_id STRING, date DATE, mark_code STRING"
 
 
-def _count_new(store: TableStore, log: str, column: str):
-    """foreachBatch body: count this batch's first-seen rows per group into ``log``."""
+def _count_new(store: TableStore, log: str, column: str, publishing: Lock):
+    """foreachBatch body: log this batch's first-seen rows per group, then renew the counts table."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(*GROUP).agg(F.count(F.lit(1)).alias(column))
         store.append_batch(log, counts, batch_id)
+        # Both streams renew the same table, one at a time.
+        with publishing:
+            publish_counts(store)
 
     return publish
 
@@ -87,6 +94,11 @@ def counts_from_logs(store: TableStore, rows_schema, keys_schema) -> DataFrame:
     )
 
 
+def publish_counts(store: TableStore) -> DataFrame:
+    """Replace the counts table by the sums of all that is logged."""
+    return store.write(COUNTS_TABLE, counts_from_logs(store, f"{GROUP_DDL}, rows BIGINT", f"{GROUP_DDL}, keys BIGINT"))
+
+
 def start_mark_counts(marks: DataFrame, store: TableStore, checkpoint: str):
     """Two de-duplicating streams feeding per-batch count logs.
 
@@ -95,15 +107,18 @@ def start_mark_counts(marks: DataFrame, store: TableStore, checkpoint: str):
     state is one entry per distinct row, held in the state store (use the
     RocksDB provider on a cluster).  Each micro-batch appends only its new
     counts, keyed by batch id, so a replayed batch is never counted twice and
-    no group ever gathers its rows or keys in one place.
+    no group ever gathers its rows or keys in one place.  The counts table is
+    renewed after each micro-batch of either stream; ``keys`` may trail
+    ``rows`` until both have taken an arrival in.
     """
+    publishing = Lock()
     rows = marks.select(*MARK_COLUMNS).dropDuplicates()
     pairs = marks.select(*GROUP, KEY).where(F.col(KEY).isNotNull()).dropDuplicates()
     queries = []
     for name, df, log, column in (("rows", rows, ROWS_LOG, "rows"), ("keys", pairs, KEYS_LOG, "keys")):
         queries.append(
             df.writeStream.outputMode("append")
-            .foreachBatch(_count_new(store, log, column))
+            .foreachBatch(_count_new(store, log, column, publishing))
             .option("checkpointLocation", f"{checkpoint}/{name}")
             .trigger(availableNow=True)
             .start()
@@ -147,9 +162,7 @@ def mark_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     marks = _marks_stream(spark, folder)
     for query in start_mark_counts(marks, store, f"{root}/_checkpoint"):
         query.awaitTermination()
-    group_ddl = "application_id STRING, date DATE, mark_code STRING"
-    counts = counts_from_logs(store, f"{group_ddl}, rows BIGINT", f"{group_ddl}, keys BIGINT")
-    return store.write("mark_counts", counts)
+    return store.read(COUNTS_TABLE) if store.exists(COUNTS_TABLE) else publish_counts(store)
 
 
 def attendance_sync_incremental(spark: SparkSession, folder: str) -> DataFrame:

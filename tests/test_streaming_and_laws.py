@@ -147,9 +147,12 @@ def test_mark_counts_resume_without_double_counting(spark, data_root, tmp_path):
             q.awaitTermination()
 
     run()
+    early = store.read(marks_stream.COUNTS_TABLE)
+    assert early.agg({"rows": "sum"}).first()[0] == first.distinct().count()
     # The second extract repeats part of the first one.
     second.unionByName(first.limit(50)).write.parquet(str(landing / "roll_call_marks-2"))
     run()
+    assert diff(store.read(marks_stream.COUNTS_TABLE), duck(src), MARK_COUNTS_STREAM_SQL) is None
     # Replaying a logged batch must not count it twice.
     log = store.batch_paths(marks_stream.ROWS_LOG)[0]
     store.append_batch(marks_stream.ROWS_LOG, spark.read.parquet(log), 0)
