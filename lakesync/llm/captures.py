@@ -1,15 +1,16 @@
 """WARC archives of web captures, and the ordered history they hold.
 
-``write_archives`` stores captures as WARC files, a bounded number of records
-in each.  Of captures with the same payload (from 1000 bytes on) the one with
+``write_archives`` stores captures as gzipped WARC files, a bounded number of
+records in each.  Of captures with the same payload (from 1000 bytes on) the one with
 the largest id keeps it; the others become revisit records that refer to it.
 
-``capture_history`` reads archives back and merges their indexes.  Each
-archive's records, sorted by URL key and time, form a run.  Runs are dealt out
-by ranges of that order, and every range merges its runs with a loser tree, so
-the ranges together list all captures in global order.  Index entries are
-small and ranges split also within one URL, so no range depends on how often a
-URL was captured.
+``capture_history`` reads archives back, gzipped or plain, and merges their
+indexes.  Each archive's records, sorted by URL key and time, form a run.  The
+runs are stored, then dealt out by ranges of that order, and every range merges
+its runs with a loser tree, so the ranges together list all captures in global
+order.  There are as many ranges as keep each at some 200,000 captures, and
+ranges split also within one URL, so no range depends on how often a URL was
+captured.  Positions count the bytes of the unpacked archive.
 
 Sizes and digests of stored payloads are those of the bytes in the archive; only
 revisit records, which store none, give those of the payload they refer to.
@@ -21,17 +22,23 @@ line breaks in URLs are percent-encoded; an empty table gives no records.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesync.session import work_dir
+
 REVISIT_BYTES = 1000
 ARCHIVE_RECORDS = 1000
+RANGE_CAPTURES = 200_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = (
     "url_key string, captured_at string, record_id long, url string, record_type string, payload_digest string, "
@@ -70,7 +77,8 @@ def write_archives(captures: DataFrame, folder: str) -> None:
         F.lit("\r\n"), body, F.lit("\r\n\r"),
     )
     # The writer's line end completes the two line breaks after each record.
-    rows.select(record.alias("value")).write.option("lineSep", "\n").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder)
+    records = rows.select(record.alias("value"))
+    records.write.options(lineSep="\n", maxRecordsPerFile=ARCHIVE_RECORDS, compression="gzip").text(folder)
 
 
 def url_key(url: str | None) -> str:
@@ -85,19 +93,30 @@ def url_key(url: str | None) -> str:
     return f"{host}){parts.path}" + (f"?{parts.query}" if parts.query else "")
 
 
-def read_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def open_archive(content: bytes) -> BinaryIO:
+    """The records' bytes, unpacked as they are read."""
+    stream = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+
+
+def read_records(archive: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """``(position, headers, content)`` of each record of an archive."""
     at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        version, *lines = content[at:end].decode("utf-8").split("\r\n")
-        if not version.startswith("WARC/"):
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
             raise ValueError(f"no record at position {at}")
-        headers = dict(h.split(": ", 1) for h in lines)
-        start = end + 4
-        stop = start + int(headers["Content-Length"])
-        yield at, headers, content[start:stop]
-        at = stop + 4
+        lines = []
+        while (line := archive.readline()) != b"\r\n":
+            if not line:
+                raise ValueError(f"damaged record at position {at}")
+            lines.append(line)
+        headers = dict(line.decode("utf-8").rstrip("\r\n").split(": ", 1) for line in lines)
+        size = int(headers["Content-Length"])
+        content = archive.read(size)
+        if len(content) < size or archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"damaged record at position {at}")
+        yield at, headers, content
+        at += len(version) + sum(map(len, lines)) + 2 + size + 4
 
 
 def capture_id(value: str | None) -> int | None:
@@ -115,7 +134,7 @@ def index_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             run = []
-            for at, headers, payload in read_records(bytes(content)):
+            for at, headers, payload in read_records(open_archive(content)):
                 url = headers.get("WARC-Target-URI")
                 digest, size = hashlib.sha1(payload).hexdigest(), len(payload)
                 if headers["WARC-Type"] == "revisit":
@@ -173,8 +192,12 @@ def merge_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def capture_history(spark: SparkSession, folder: str) -> DataFrame:
     """All captures of the archives below ``folder``, ordered by URL key and time."""
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
-    runs = files.mapInPandas(index_archives, INDEX)
-    dealt = runs.repartitionByRange("url_key", "captured_at", "record_id")
+    # Stored, as dealing out ranges reads the runs twice, and archives are far larger.
+    path = work_dir(spark, "capture-index")
+    files.mapInPandas(index_archives, INDEX).write.parquet(path)
+    runs = spark.read.parquet(path)
+    ranges = runs.count() // RANGE_CAPTURES + 1
+    dealt = runs.repartitionByRange(ranges, "url_key", "captured_at", "record_id")
     texts = dealt.withColumns({c: F.col(c).cast("string") for c in ("record_id", "refers_to")})
     merged = texts.mapInPandas(merge_range, texts.schema)
     return merged.withColumns({c: F.col(c).cast("long") for c in ("record_id", "refers_to")})

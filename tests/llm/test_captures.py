@@ -1,10 +1,14 @@
 """Archives written and read back; merging against sorting."""
 
 import datetime as dt
+import gzip
 import hashlib
+import io
 import random
 
-from lakesync.llm.captures import capture_history, merge_runs, read_records, write_archives
+import pytest
+
+from lakesync.llm.captures import capture_history, merge_runs, open_archive, read_records, write_archives
 
 
 def test_merge_equals_sorting():
@@ -22,7 +26,7 @@ def test_round_trip_and_order(spark, tmp_path):
     table = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, payload string, digest string")
     folder = str(tmp_path / "archives")
     write_archives(table.repartition(4), folder)
-    stored = [r for f in spark.read.format("binaryFile").load(folder).collect() for r in read_records(bytes(f.content))]
+    stored = [r for f in spark.read.format("binaryFile").load(folder).collect() for r in read_records(open_archive(bytes(f.content)))]
     assert sorted(c.decode() for _, _, c in stored if c) == sorted([body, "short", "short"])
     found = capture_history(spark, folder).collect()
     assert [(r.url_key, r.captured_at, r.record_id) for r in found] == sorted((r.url_key, r.captured_at, r.record_id) for r in found)
@@ -44,6 +48,18 @@ def test_captures_without_id_and_damaged_payloads(spark, tmp_path):
     # Damaged on purpose: one stored payload differs from its headers.
     (tmp_path / "damaged").mkdir()
     for file in (tmp_path / "archives").glob("part-*"):
-        (tmp_path / "damaged" / file.name).write_bytes(file.read_bytes().replace(b"third", b"thyrd"))
+        (tmp_path / "damaged" / file.name).write_bytes(gzip.decompress(file.read_bytes()).replace(b"third", b"thyrd"))
     digests = {r.record_id: r.payload_digest for r in capture_history(spark, str(tmp_path / "damaged")).collect()}
     assert digests[5] == hashlib.sha1(b"thyrd").hexdigest() and digests[7] == digests[big] == hashlib.sha1(b"x" * 2000).hexdigest()
+
+
+def test_cut_archives_are_refused():
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nab\r\nc\r\n\r\n"
+    whole = record * 2
+    # One gzip member for each record, as crawlers write them.
+    packed = gzip.compress(record) * 2
+    assert list(read_records(open_archive(packed))) == list(read_records(open_archive(whole)))
+    assert [(at, content) for at, _, content in read_records(io.BytesIO(whole))] == [(0, b"ab\r\nc"), (len(record), b"ab\r\nc")]
+    for length in (len(whole) - 6, len(record) + 20):
+        with pytest.raises(ValueError):
+            list(read_records(io.BytesIO(whole[:length])))
