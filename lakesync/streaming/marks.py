@@ -126,9 +126,12 @@ def start_mark_counts(marks: DataFrame, store: TableStore, checkpoint: str):
     return queries
 
 
-def attendance_sync_stream(marks: DataFrame, enrolments: DataFrame, store: TableStore, checkpoint: str):
+def attendance_sync_stream(
+    marks: DataFrame, enrolments: DataFrame, store: TableStore, checkpoint: str, previous: DataFrame | None = None
+):
+    """Merge each micro-batch into the stored history; the first one into ``previous`` while nothing is stored."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sync_attendance(store, batch, enrolments)
+        sync_attendance(store, batch, enrolments, previous=None if store.exists("roll_call_history") else previous)
 
     return (
         marks.select(*MARK_COLUMNS)
@@ -168,12 +171,12 @@ def mark_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def attendance_sync_incremental(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "attendance-stream")
     store = TableStore(spark, f"{root}/tables")
-    store.write("roll_call_history", read_table(spark, folder, "roll_call_history").select(*HISTORY_COLUMNS))
+    history = read_table(spark, folder, "roll_call_history").select(*HISTORY_COLUMNS)
     query = attendance_sync_stream(
-        _marks_stream(spark, folder), read_table(spark, folder, "enrolments"), store, f"{root}/_checkpoint"
+        _marks_stream(spark, folder), read_table(spark, folder, "enrolments"), store, f"{root}/_checkpoint", history
     )
     query.awaitTermination()
-    return store.read("roll_call_history")
+    return store.read("roll_call_history") if store.exists("roll_call_history") else history
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -34,6 +34,15 @@ def test_incremental_sync_equals_batch(spark, folder):
     )
 
 
+def test_first_merge_of_a_stream_reads_the_previous_history_in_place(spark, folder, tmp_path):
+    marks, enrolments, history = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("roll_call_marks", "enrolments", "roll_call_history"))
+    store = TableStore(spark, work_dir(spark, "test-first-merge"))
+    stream = marks_stream.landed_files(spark, f"{folder}/roll_call_marks.parquet", marks.schema)
+    marks_stream.attendance_sync_stream(stream, enrolments, store, str(tmp_path / "checkpoint"), history).awaitTermination()
+    assert store.path_of("roll_call_history").endswith("v=00000001")
+    assert spark_rows(store.read("roll_call_history")) == spark_rows(attendance.attendance_sync(spark, folder))
+
+
 def test_snapshot_stream_equals_batch(spark, folder):
     pages = spark.read.parquet(f"{folder}/feed_pages.parquet")
     assert spark_rows(directory_stream.directory_snapshot_stream(spark, folder)) == spark_rows(
