@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.operators.merge import merge_newest
-from lakesync.plans.attendance import HISTORY_COLUMNS, KEY
+from lakesync.plans.attendance import KEY
 from lakesync.plans.attendance_reports import possible_valid_marks
 from lakesync.plans.campaigns import campaign_results, campaigns
 from lakesync.plans.directory import users_flat
@@ -29,6 +29,11 @@ from lakesync.sources.tables import read_table
 HELD_OUT_SHARE = 0.2
 MOST_IDLE_DAYS = 730
 PERSISTENT_ABSENCE = 0.1
+# What the absence model reads of a mark, and what tells the newer of two.
+ABSENCE_COLUMNS = [
+    KEY, "student_unique_id", "application_id", "academic_year_name", "date", "minutes_late", "is_present", "is_authorized_absent",
+    "is_unauthorized_absent", "is_possible_attendance", "valid_mark", "record_changed_in_warehouse_datetime", "extraction_date_time",
+]
 
 
 def held_out(subject: Column, share: float = HELD_OUT_SHARE) -> Column:
@@ -126,7 +131,7 @@ def absence_features(history: DataFrame, enrolments: DataFrame) -> DataFrame:
 def absence_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score every student and year; learns from the history and the extracts that followed it."""
     enrolments = read_table(spark, folder, "enrolments")
-    history = read_table(spark, folder, "roll_call_history").select(*HISTORY_COLUMNS)
+    history = read_table(spark, folder, "roll_call_history").select(*ABSENCE_COLUMNS)
     newer = newest_marks(read_table(spark, folder, "roll_call_extracts"), enrolments)
     rows = absence_features(merge_newest(history, newer, KEY, newness()), enrolments)
     numeric = [

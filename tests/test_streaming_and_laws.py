@@ -123,6 +123,15 @@ def test_model_learns_a_planted_signal(spark):
     assert metrics["accuracy"] > metrics["majority"]
 
 
+def test_absence_model_needs_only_some_columns_of_the_history(spark, folder, tmp_path):
+    for table in ("roll_call_history", "roll_call_extracts", "enrolments"):
+        rows = spark.read.parquet(f"{folder}/{table}.parquet")
+        if table == "roll_call_history":
+            rows = rows.select(*risk.ABSENCE_COLUMNS)
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert risk.absence_risk_model(spark, str(tmp_path)).count() == risk.absence_risk_model(spark, folder).count() > 0
+
+
 def test_models_score_every_subject(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scored = risk.absence_risk_model(spark, folder)
