@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakesync.operators.merge import merge_newest
+from lakesync.functions.timestamps import week_start
+from lakesync.operators.merge import merge_in_turn, merge_newest
 from lakesync.operators.versions import STATUS, version_status
-from lakesync.plans.attendance import HISTORY_COLUMNS, KEY, MARK_COLUMNS, flag_marks, marks_changed_at, sync_attendance
-from lakesync.plans.attendance_reports import weekly_rates
+from lakesync.plans.attendance import HISTORY_COLUMNS, KEY, MARK_COLUMNS, flag_marks, marks_changed_at, quarantine_rows
+from lakesync.plans.attendance_reports import possible_valid_marks, weekly_rates
 from lakesync.session import work_dir
 from lakesync.sources.tables import TableStore, read_table
 
@@ -68,41 +69,57 @@ def code_versions(marks: DataFrame) -> DataFrame:
 
 
 def restatements(store: TableStore, extracts: DataFrame, enrolments: DataFrame, table: str = "roll_call_history") -> DataFrame:
-    """Merge the extracts into the stored history one after the other, and report the weekly figures each one changes."""
-    stamps = [r[0] for r in extracts.select("extraction_date_time").distinct().sort("extraction_date_time").collect()]
-    before = store.write("weekly_figures", weekly_rates(store.read(table)).select(*WEEK, "possible", "present"))
-    for stamp in stamps:
-        batch = extracts.where(F.col("extraction_date_time") == stamp)
-        merged, _ = sync_attendance(store, batch, enrolments, history_table=table)
-        after = store.write("weekly_figures", weekly_rates(merged).select(*WEEK, "possible", "present"))
-        store.write(f"restatements/{stamps.index(stamp)}", changed_weeks(before, after).select(F.lit(stamp).alias("extraction_date_time"), "*"))
-        before = after
-    parts = [store.read(f"restatements/{i}") for i in range(len(stamps))]
-    if not parts:
-        return changed_weeks(before, before).select(F.lit("").alias("extraction_date_time"), "*")
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.unionByName(part)
-    return whole
-
+    """Merge the extracts into the stored history one after the other, and report the weekly figures each one changes.
 
+    The merges are those of ``sync_attendance``, but the history is shuffled
+    and written once for all of them.
+    """
+    stamped = extracts.where(F.col(STAMP).isNotNull())
+    batches = stamped.groupBy(STAMP).agg(F.min("date").alias("bound")).sort(STAMP).collect()
+    if not batches:
+        return changed_weeks(store.read(table).withColumns({"since": F.lit(0), "until": F.lit(None).cast("int")}), [""])
+    stamps = [r[STAMP] for r in batches]
+    turn = F.array_position(F.array(*map(F.lit, stamps)), F.col(STAMP)).cast("int")
+    versions = version_status(stamped.select(*MARK_COLUMNS), KEY, marks_changed_at(), [STAMP]).withColumn("turn", turn).persist()
+    try:
+        for i in range(1, len(stamps) + 1):
+            store.write("roll_call_quarantine", quarantine_rows(versions.where(F.col("turn") == i)))
+        latest = flag_marks(versions.where(F.col(STATUS) == "latest").drop(STATUS), enrolments)
+        batch_keys = versions.where(F.col(STATUS) != "null_key").groupBy(KEY, "turn").agg(
+            F.max((F.col(STATUS) == "tied").cast("int")).cast("boolean").alias("left_out")
+        )
+        bounds = [F.lit(r["bound"]).cast("date") for r in batches]
+        history = store.read(table).select(*HISTORY_COLUMNS)
+        merged = store.write(f"{table}_merges", merge_in_turn(history, latest, batch_keys, KEY, "date", bounds))
+    finally:
+        versions.unpersist()
+    written = store.write(table, merged.where(F.col("until").isNull()).select(*HISTORY_COLUMNS))
+    store.write("weekly_figures", weekly_rates(written).select(*WEEK, "possible", "present"))
+    return store.write("restatements", changed_weeks(merged, stamps))
+
+
+STAMP = "extraction_date_time"
 WEEK = ["application_id", "week_start"]
 
 
-def changed_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
-    """School weeks whose figures differ between two reports; a week that one of them lacks has zeros there."""
-    figures = ["possible", "present"]
-    both = before.select(*WEEK, *(F.col(c).alias(f"{c}_before") for c in figures), *(F.lit(0).alias(f"{c}_after") for c in figures))
-    both = both.unionByName(
-        after.select(*WEEK, *(F.lit(0).alias(f"{c}_before") for c in figures), *(F.col(c).alias(f"{c}_after") for c in figures))
+def changed_weeks(merged: DataFrame, stamps: list[str]) -> DataFrame:
+    """School weeks whose figures a merge changed, from marks with the merges ``since`` and ``until`` which they were stored."""
+    present = F.coalesce("is_present", F.lit(False)).cast("int")
+    marks = possible_valid_marks(merged).groupBy("application_id", week_start("date").alias("week_start"), "since", "until").agg(
+        F.count(F.lit(1)).alias("possible"), F.sum(present).alias("present")
     )
-    sums = [f"{c}_{side}" for side in ("before", "after") for c in figures]
-    changed = both.groupBy(*WEEK).agg(*(F.sum(c).alias(c) for c in sums)).where(
-        (F.col("possible_before") != F.col("possible_after")) | (F.col("present_before") != F.col("present_after"))
+    came = marks.select(*WEEK, F.col("since").alias("turn"), "possible", "present")
+    left = marks.where(F.col("until").isNotNull()).select(*WEEK, F.col("until").alias("turn"), -F.col("possible"), -F.col("present"))
+    changes = came.union(left).groupBy(*WEEK, "turn").agg(F.sum("possible").alias("possible"), F.sum("present").alias("present"))
+    upto = Window.partitionBy(*WEEK).orderBy("turn")
+    figures = {f"{c}_after": F.sum(c).over(upto) for c in ("possible", "present")}
+    figures |= {f"{c}_before": after - F.col(c) for c, after in zip(("possible", "present"), list(figures.values()))}
+    changed = changes.withColumns(figures).where((F.col("turn") > 0) & ((F.col("possible") != 0) | (F.col("present") != 0)))
+    return changed.select(
+        F.element_at(F.array(*map(F.lit, stamps)), F.col("turn")).alias(STAMP), *WEEK,
+        *(f"{c}_{side}" for side in ("before", "after") for c in ("possible", "present")),
+        *(F.when(F.col(f"possible_{s}") > 0, F.col(f"present_{s}") / F.col(f"possible_{s}")).alias(f"rate_{s}") for s in ("before", "after")),
     )
-    return changed.select(*WEEK, *sums, *(
-        F.when(F.col(f"possible_{s}") > 0, F.col(f"present_{s}") / F.col(f"possible_{s}")).alias(f"rate_{s}") for s in ("before", "after")
-    ))
 
 
 # ---------------------------------------------------------------- (spark, folder) jobs
